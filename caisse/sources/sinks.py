@@ -71,7 +71,7 @@ def write_plain_csv(df: DataFrame, folder: VersionedFolder) -> str:
 
 def read_plain_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read headerless unquoted lines back by position into ``schema``."""
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     parts = F.split("value", ",", -1)
     cols = []
     for i, field in enumerate(schema.fields):
