@@ -261,3 +261,34 @@ ranked AS (
          product, revenue FROM kept)
 SELECT * FROM ranked WHERE rank <= 3
 """
+
+
+PRODUCT_REVENUE_RANKED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN isnan(total_revenue) THEN 0 ELSE 1 END,
+                                        total_revenue DESC NULLS LAST, product ASC NULLS LAST) AS INTEGER) AS rank,
+       product, total_sales, total_quantity, avg_price, total_revenue
+FROM ({PRODUCT_REVENUE_RAW_SQL})
+"""
+
+CITY_REVENUE_RANKED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN isnan(city_revenue) THEN 0 ELSE 1 END,
+                                        city_revenue DESC NULLS LAST, city ASC NULLS LAST) AS INTEGER) AS rank,
+       city, total_transactions, city_revenue, unique_customers
+FROM ({CITY_REVENUE_RAW_SQL})
+"""
+
+CUSTOMER_SPEND_PROFILE_SQL = f"""
+WITH c AS (SELECT id, list_sort(list_distinct(list(city) FILTER (WHERE city IS NOT NULL))) AS cities,
+                  CAST(count(*) AS BIGINT) AS matches
+           FROM customer_docs WHERE id IS NOT NULL GROUP BY id)
+SELECT s.customer_id, s.purchase_count, s.customer_total,
+       coalesce(c.cities, CAST([] AS VARCHAR[])) AS cities, coalesce(c.matches, 0) AS matches
+FROM ({CUSTOMER_SPEND_SQL}) s LEFT JOIN c ON s.customer_id = c.id
+"""
+
+SALES_SUMMARY_SQL = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM sale_docs) AS total_sales,
+       (SELECT CAST(count(*) AS BIGINT) FROM customer_docs) AS total_customers,
+       round_even((SELECT coalesce(sum(CAST(quantity AS DOUBLE) * price), 0.0) FROM sale_docs), 2) AS total_revenue,
+       struct_pack(name := (SELECT product FROM ({TOP_PRODUCT_SQL}))) AS top_product
+"""

@@ -191,3 +191,16 @@ def report_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [(name, field.name, pos, field.dataType.simpleString())
             for name, df in reports for pos, field in enumerate(df.schema.fields, start=1)]
     return spark.createDataFrame(rows, "report string, column_name string, position int, data_type string")
+
+
+REPORT_SCHEMAS_SQL = """
+SELECT * FROM (VALUES
+  ('product-analysis', 'product', 1, 'string'), ('product-analysis', 'total_sales', 2, 'bigint'),
+  ('product-analysis', 'total_quantity', 3, 'bigint'), ('product-analysis', 'avg_price', 4, 'double'),
+  ('product-analysis', 'total_revenue', 5, 'double'),
+  ('city-analysis', 'city', 1, 'string'), ('city-analysis', 'total_transactions', 2, 'bigint'),
+  ('city-analysis', 'city_revenue', 3, 'double'), ('city-analysis', 'unique_customers', 4, 'bigint'),
+  ('customer-analysis', 'customer_id', 1, 'string'), ('customer-analysis', 'purchase_count', 2, 'bigint'),
+  ('customer-analysis', 'customer_total', 3, 'double')
+) AS t(report, column_name, position, data_type)
+"""

@@ -37,7 +37,9 @@ QUOTED_CSV_READ = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    # An unquoted empty field reads as this marker and so as null; a quoted
+    # empty field ("") reads as empty text.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
