@@ -17,6 +17,7 @@ from caisse.operators.amounts import line_total
 from caisse.operators.ranking import (
     highest_revenue_product,
     rank_rows,
+    top_revenue_key,
     revenue_order,
     top_k_per_group,
 )
@@ -154,9 +155,7 @@ def summary_of(sales: DataFrame, customers: DataFrame) -> DataFrame:
     than a join.
     """
     totals = agg.product_totals(sales)
-    best = F.min_by(F.col("product"), F.struct(
-        F.isnan("total_revenue"), -F.col("total_revenue"),
-        F.col("product").isNull(), F.col("product")))
+    best = F.min_by(F.col("product"), top_revenue_key())
     s = totals.agg(F.sum("documents").alias("total_sales"),
                    F.sum("total_revenue").alias("total_revenue"),
                    best.alias("top_name"), F.count(F.lit(1)).alias("groups"))

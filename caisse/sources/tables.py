@@ -27,3 +27,22 @@ def sale_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_docs")
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as an append-only stream of Parquet files.
+
+    A table stored as a folder is streamed as it is; a table stored as one
+    file is streamed from the tables folder, filtered to that file's name
+    (the file stream source only watches folders).
+    """
+    path = table_path(tables_dir, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
