@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal or exponent form, with an optional sign: 3, -2.7, .5, 5., 1e3.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^[+-]?NaN$"
-POS_INF_PATTERN = r"^\+?Infinity$"
-NEG_INF_PATTERN = r"^-Infinity$"
+# Everything parse_double accepts except a signed NaN, in one pattern.
+ACCEPTED_PATTERN = r"^(NaN|[+-]?(Infinity|[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?))$"
 # Leading or trailing white space, separators and control characters.
 EDGE_NOISE = r"^[\s\p{Z}\p{Cc}]+|[\s\p{Z}\p{Cc}]+$"
 
@@ -31,12 +29,14 @@ def strip_noise(text: Column | str) -> Column:
 
 
 def parse_double(text: Column | str, strip: bool = True) -> Column:
-    """Text to double: decimal or exponent form, NaN and Infinity; else null."""
+    """Text to double: decimal or exponent form, NaN and Infinity; else null.
+
+    One pattern test admits the accepted forms; Spark's own cast then reads
+    them (it understands NaN and signed Infinity).
+    """
     t = strip_noise(text) if strip else _col(text)
-    return (F.when(t.rlike(NAN_PATTERN), F.lit(float("nan")))
-            .when(t.rlike(POS_INF_PATTERN), F.lit(float("inf")))
-            .when(t.rlike(NEG_INF_PATTERN), F.lit(float("-inf")))
-            .when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    return (F.when(t.rlike(ACCEPTED_PATTERN), t.try_cast("double"))
+            .when(t.rlike(NAN_PATTERN), F.lit(float("nan"))))
 
 
 def truncate_to_int(value: Column | str) -> Column:

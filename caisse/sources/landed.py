@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from caisse.functions.numbers import parse_double, parse_int
+from caisse.functions.numbers import parse_double, strip_noise, truncate_to_int
 from caisse.schemas import CUSTOMER_FIELDS, SALE_FIELDS
 
 SALES_PREFIX = "/data/sales/"
@@ -27,20 +27,29 @@ CUSTOMERS_PREFIX = "/data/customers/"
 
 
 def typed_fields(lines: DataFrame, fields, keep_line: bool = False) -> DataFrame:
-    """Split ``line`` on commas and type the fields by position."""
-    parts = F.split(F.col("line"), ",", -1)
-    cols = [F.col("file_name")]
-    for i, (name, kind) in enumerate(fields):
-        raw = F.nullif(F.get(parts, i), F.lit(""))
-        if isinstance(kind, IntegerType):
-            cols.append(parse_int(raw).alias(name))
-        elif isinstance(kind, DoubleType):
-            cols.append(parse_double(raw).alias(name))
-        else:
-            cols.append(raw.alias(name))
-    if keep_line:
-        cols.append(F.col("line"))
-    return lines.select(*cols)
+    """Split ``line`` on commas and type the fields by position.
+
+    Each step is its own projection (split, trim, parse, truncate), so no
+    step's expression is repeated inside the next one: Catalyst keeps
+    projections apart when merging them would evaluate a non-trivial
+    expression more than once, and the generated code stays small.
+    """
+    carry = ["file_name"] + (["line"] if keep_line else [])
+    parts = F.col("_parts")
+    df = lines.select(*carry, F.split(F.col("line"), ",", -1).alias("_parts"))
+    raw = {name: F.nullif(F.get(parts, i), F.lit("")) for i, (name, _) in enumerate(fields)}
+    numeric = [name for name, kind in fields if isinstance(kind, (IntegerType, DoubleType))]
+    df = df.select(*carry, *[(strip_noise(raw[name]) if name in numeric else raw[name]).alias(name)
+                             for name, _ in fields])
+    df = df.select(*carry, *[(parse_double(F.col(name), strip=False) if name in numeric
+                              else F.col(name)).alias(name) for name, _ in fields])
+    typed = [(truncate_to_int(F.col(name)) if isinstance(kind, IntegerType) else F.col(name)).alias(name)
+             for name, kind in fields]
+    row = F.struct(F.col("file_name"), *typed, *([F.col("line")] if keep_line else []))
+    # The typed row leaves through a generator: a later filter on typed
+    # fields (the validation rule) then stays above the parsing instead of
+    # being pushed below it with every parse expression inlined per use.
+    return df.select(F.inline(F.array(row)))
 
 
 def landed_sales(landed: DataFrame, keep_line: bool = False) -> DataFrame:
