@@ -13,6 +13,7 @@ from caisse.operators.quality import sales_quality
 from caisse.plans.collection_reports import summary_of
 from caisse.schemas import CUSTOMER_DOCS, SALE_DOCS
 
+# Made-up sales and customers with nulls, NaN, duplicate ids and orphans.
 SALES = [
     # _id, id, product, quantity, price, date, customer_id
     ("a1", "s1", "P", 2, 10.0, "2024-01-01", "c1"),

@@ -32,6 +32,7 @@ def test_split_quoted(spark):
 
 
 def test_stored_report_lines(spark):
+    # Made-up report files with deliberately malformed lines.
     files = spark.createDataFrame([
         (PRODUCT_FILE, "product,total_sales\r\na,2.0,,1.5\nb,x,1,1,1\nc,1\n  d , 3 , 4 , 5.5 , 1e3 \n\n"),
         (CITY_FILE, "Mexico City,3,10.0\r\nParis,1e1\ncity,n\n"),
@@ -71,6 +72,7 @@ def test_first_paths_skip_patterns_without_rows(spark):
 
 
 def test_report_documents(spark):
+    # Made-up stored report documents with loosely typed numbers.
     docs = spark.createDataFrame([
         ("1", "product_analysis", '{"product": "p", "total_sales": {"$numberLong": "728"}, '
                                   '"total_quantity": "12", "avg_price": 2.5, "total_revenue": null}'),
@@ -87,6 +89,7 @@ def test_report_documents(spark):
 
 
 def test_seed_bodies(spark, tmp_path):
+    # Made-up seed files, some deliberately cut off or of the wrong JSON kind.
     bodies = spark.createDataFrame([
         ("/seed/sales-a.json", '﻿[{"id": "s1", "quantity": 1.0, "price": "2"}, 5, {"id": 7}]'),
         ("/seed/sales-b.json", "   \n"),
