@@ -41,7 +41,7 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str | None:
-    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    path = os.path.join(data_root(), "odd")
     return path if os.path.isdir(path) else None
 
 
