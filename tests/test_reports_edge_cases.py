@@ -122,3 +122,26 @@ def test_top_product_ties_and_null(spark):
             ("x3", "s", None, 1, 10.0, None, "c")]
     top = _top_product_row(spark.createDataFrame(rows, SALE_DOCS)).first()
     assert (top["product"], top["total_revenue"], top["total_quantity"]) == ("A", 10.0, 2)
+
+
+def test_rank_rows_across_many_partitions(spark):
+    from caisse.operators.ranking import rank_rows, revenue_order
+
+    rows = [(f"k{i:05d}", float((i * 7919) % 1000) if i % 97 else None) for i in range(5000)]
+    rows += [("nan", float("nan")), (None, 5.0)]
+    df = spark.createDataFrame(rows, "key string, revenue double").repartition(13)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = rank_rows(df, revenue_order("revenue", "key")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    def sort_key(r):
+        rev, key = r[1], r[0]
+        nan = rev is not None and rev != rev
+        return (0 if nan else 1 if rev is not None else 2, -(rev or 0) if not nan else 0,
+                key is None, key or "")
+    expected = sorted(rows, key=sort_key)
+    got = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
+    assert [r["key"] for r in got] == [r[0] for r in expected]
