@@ -16,9 +16,61 @@ row per task), so the join shuffles one row per distinct customer id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key holding at least this share of the left rows is hot; hot keys are
+# spread over this many salt buckets.
+HOT_SHARE = 0.01
+SALT_BUCKETS = 32
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> tuple[list, bool]:
+    """Values of ``key`` holding at least ``share`` of the rows, and whether
+    null is one of them. At most 1/share values qualify, so bringing them
+    to the driver is bounded; the count itself is a partial aggregation."""
+    total = df.count()
+    if total == 0:
+        return [], False
+    rows = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= F.lit(share * total)).select(key).collect())
+    values = [r[0] for r in rows if r[0] is not None]
+    return values, len(values) < len(rows)
+
+
+def _is_hot(col: Column, values: list, null_hot: bool) -> Column:
+    hot = col.isin(values) if values else F.lit(False)
+    return hot | (col.isNull() & F.lit(null_hot))
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                how: str = "inner", null_safe: bool = False, share: float = HOT_SHARE,
+                buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Equi-join that spreads hot keys over ``buckets`` tasks.
+
+    A left row with a hot key gets a salt from a hash of its own values; the
+    right rows of hot keys are repeated once per salt, every other row keeps
+    salt 0. The join on (key, salt) then pairs each left row with exactly
+    the right rows it would pair with unsalted, so inner, left and anti
+    results are unchanged, while a key holding a third of the left rows is
+    cut into ``buckets`` pieces. The repeated right side is bounded by
+    ``buckets`` times the right rows of at most 1/share hot keys.
+    """
+    values, null_hot = hot_keys(left, left_key, share)
+    lk, rk = F.col(left_key), F.col(right_key)
+    left_salt = F.when(_is_hot(lk, values, null_hot),
+                       F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
+    salted_left = left.withColumn("_salt", F.coalesce(left_salt, F.lit(0)).cast("int"))
+    right_hot = _is_hot(rk, values, null_hot and null_safe)
+    salts = F.when(right_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt_r", F.explode(salts))
+    key_match = (salted_left[left_key].eqNullSafe(salted_right[right_key]) if null_safe
+                 else salted_left[left_key] == salted_right[right_key])
+    cond = key_match & (salted_left["_salt"] == salted_right["_salt_r"])
+    joined = salted_left.join(salted_right, cond, how)
+    drop = ["_salt"] if how in ("left_anti", "left_semi") else ["_salt", "_salt_r"]
+    return joined.drop(*drop)
+
 
 def customer_keys(customers: DataFrame, *cols: str) -> DataFrame:
     """Customers reduced to the join key (renamed ``cust_id``) and ``cols``."""
@@ -43,16 +95,14 @@ def sales_customer_pairs(sales: DataFrame, customers: DataFrame,
     """Row-level pairs of sales and customer documents.
 
     Output: sale_doc_id, customer_doc_id, sale_id, customer_id, city.
-    The join is a plain equi-join so the planner can pick broadcast or
-    sort-merge; adaptive execution splits a hot customer's partition.
+    Hot customer ids are salted (see :func:`salted_join`), so one customer
+    holding a large share of the sales is spread over many tasks.
     """
     s = sales.select(F.col("_id").alias("sale_doc_id"), F.col("id").alias("sale_id"),
                      "customer_id")
     c = customers.select(F.col("_id").alias("customer_doc_id"),
                          F.col("id").alias("cust_id"), "city")
-    cond = (s["customer_id"].eqNullSafe(c["cust_id"]) if null_safe
-            else s["customer_id"] == c["cust_id"])
-    return (s.join(c, cond, "inner")
+    return (salted_join(s, c, "customer_id", "cust_id", "inner", null_safe=null_safe)
             .select("sale_doc_id", "customer_doc_id", "sale_id", "customer_id", "city"))
 
 
@@ -66,7 +116,7 @@ def lookup_customer_doc_ids(sales: DataFrame, customers: DataFrame) -> DataFrame
     by_id = (customers.groupBy(F.col("id").alias("cust_id"))
              .agg(F.array_sort(F.collect_list("_id")).alias("doc_ids")))
     s = sales.select(F.col("_id").alias("sale_doc_id"), "customer_id")
-    joined = s.join(by_id, s["customer_id"].eqNullSafe(by_id["cust_id"]), "left")
+    joined = salted_join(s, by_id, "customer_id", "cust_id", "left", null_safe=True)
     ids = F.coalesce(F.col("doc_ids"), F.array().cast("array<string>"))
     return joined.select("sale_doc_id", "customer_id", ids.alias("customer_doc_ids"),
                          F.size(ids).alias("matches"))
@@ -76,4 +126,4 @@ def orphans(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales whose customer_id is null or equal to no customer id (anti join
     against the distinct customer ids, so duplicates do not widen the build side)."""
     ids = customers.where(F.col("id").isNotNull()).select(F.col("id").alias("cust_id")).distinct()
-    return sales.join(ids, sales["customer_id"] == ids["cust_id"], "left_anti")
+    return salted_join(sales, ids, "customer_id", "cust_id", "left_anti")
