@@ -12,7 +12,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from caisse.operators import aggregates as agg
 from caisse.operators.quality import (
@@ -244,9 +243,6 @@ def clean_batch_reports(spark: SparkSession, tables_dir: str,
     return run_clean_batch(_landed(spark, tables_dir), root)
 
 
-def stored_schema(name: str) -> StructType:
-    return CLEAN_OUTPUTS[name]
-
 
 
 LANDED_REJECTS_SQL = f"""

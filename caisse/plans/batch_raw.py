@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from caisse.functions.numbers import plain_number_text
 from caisse.operators import aggregates as agg
@@ -264,9 +264,6 @@ def full_refresh_run(spark: SparkSession, tables_dir: str,
     return run_full_refresh(read_table(spark, tables_dir, "seed_json"), root)
 
 
-def stored_schema(name: str) -> StructType:
-    return RAW_OUTPUTS[name]
-
 
 # The same results in SQL over the raw tables (DuckDB dialect), for tests.
 
