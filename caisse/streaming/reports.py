@@ -241,3 +241,27 @@ def streaming_report_refresh(spark: SparkSession, tables_dir: str,
     cities = refresh_cities(spark, sales, customers, where)
     summary = summary_from_totals(products, customers.count())
     return stack_live(served_products(products), served_cities(cities), summary)
+
+
+def start_report_refresh(spark: SparkSession, tables_dir: str, out_root: str,
+                         interval: str = REFRESH_EVERY) -> list:
+    """Deployment form: start the product and city refresh queries on a
+    fixed interval and return them (they run until stopped). Served results
+    are under ``<out_root>/served``; a restart with the same ``out_root``
+    resumes from the checkpoints."""
+    where = StreamingReports(out_root)
+    trigger = Trigger(available_now=False, interval=interval)
+    sales = _sales(spark, tables_dir)
+    return [run_product_totals(sales, where.folder(spark, "product_totals"),
+                               where.checkpoint("product_totals"), trigger),
+            run_city_totals(sales, customer_docs(spark, tables_dir), where.folder(spark, "city_totals"),
+                            where.checkpoint("city_totals"), trigger)]
+
+
+def served_report(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """The current served results of a running deployment, stacked."""
+    where = StreamingReports(out_root)
+    products = _read_or_empty(spark, where.folder(spark, "product_totals"), PRODUCT_TOTALS_SCHEMA)
+    cities = _read_or_empty(spark, where.folder(spark, "city_totals"), CITY_TOTALS_SCHEMA)
+    summary = summary_from_totals(products, customer_docs(spark, tables_dir).count())
+    return stack_live(served_products(products), served_cities(cities), summary)
