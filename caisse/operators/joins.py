@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 # A key holding at least this share of the left rows is hot; hot keys are
 # spread over this many salt buckets.
@@ -58,8 +59,10 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """
     values, null_hot = hot_keys(left, left_key, share)
     lk, rk = F.col(left_key), F.col(right_key)
+    hashable = [F.col(f.name) for f in left.schema.fields
+                if not isinstance(f.dataType, (VariantType, MapType))]
     left_salt = F.when(_is_hot(lk, values, null_hot),
-                       F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
+                       F.pmod(F.xxhash64(*hashable), F.lit(buckets)))
     salted_left = left.withColumn("_salt", F.coalesce(left_salt, F.lit(0)).cast("int"))
     right_hot = _is_hot(rk, values, null_hot and null_safe)
     salts = F.when(right_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
