@@ -13,10 +13,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution sizes shuffles at run time: start from many shuffle
+# partitions and let it coalesce them to about 128 MB each, split skewed
+# join partitions, and read files in 128 MB splits. For very large inputs
+# raise spark.sql.shuffle.partitions (e.g. to tens of thousands) so that no
+# partition outgrows executor memory before coalescing.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
