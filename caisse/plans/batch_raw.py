@@ -108,24 +108,32 @@ def stage_tables_csv(spark: SparkSession, tables_dir: str,
 
 def _json_array_lines(docs: DataFrame) -> DataFrame:
     """Per partition, the documents as the lines of one JSON array:
-    '[' before the first, ',' before the others and a closing ']'."""
-    import pandas as pd
+    '[' before the first, ',' before the others and a closing ']'.
+
+    Each document is encoded by ``to_json`` in the JVM; the framing is one
+    Arrow string concatenation per batch (``mapInArrow``), so a partition
+    streams through without being held whole.
+    """
+    import pyarrow as pa
 
     def frame(batches):
+        import pyarrow.compute as pc
+
         first = True
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            prefix = pd.Series(",", index=batch.index)
+            prefix = [","] * batch.num_rows
             if first:
-                prefix.iloc[0] = "["
+                prefix[0] = "["
                 first = False
-            yield pd.DataFrame({"value": prefix + batch["json"]})
+            lines = pc.binary_join_element_wise(pa.array(prefix), batch.column(0), "")
+            yield pa.RecordBatch.from_arrays([lines], names=["value"])
         if not first:
-            yield pd.DataFrame({"value": ["]"]})
+            yield pa.RecordBatch.from_arrays([pa.array(["]"])], names=["value"])
 
     encoded = docs.select(F.to_json(F.struct(*docs.columns)).alias("json"))
-    return encoded.mapInPandas(frame, "value string")
+    return encoded.mapInArrow(frame, "value string")
 
 
 def export_json_arrays(docs: DataFrame, folder: VersionedFolder) -> str:
