@@ -291,3 +291,33 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM sale_docs) AS total_sales,
        round_even((SELECT coalesce(sum(CAST(quantity AS DOUBLE) * price), 0.0) FROM sale_docs), 2) AS total_revenue,
        struct_pack(name := (SELECT product FROM ({TOP_PRODUCT_SQL}))) AS top_product
 """
+
+
+# ------------------------------------------------------------ repeat buyers
+
+def repeat_buyers_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer city: buyers (distinct customer ids with a sale),
+    repeat buyers (two or more sales documents) and their share.
+
+    Sales are counted per customer_id first; the join then carries one row
+    per buyer, and a buyer whose id is held by several customer documents
+    counts once in each of their cities.
+    """
+    per_buyer = (sale_docs(spark, tables_dir).where(F.col("customer_id").isNotNull())
+                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_sales")))
+    cities = (customer_docs(spark, tables_dir).where(F.col("id").isNotNull())
+              .select(F.col("id").alias("_cid"), "city").distinct())
+    joined = per_buyer.join(cities, per_buyer["customer_id"] == cities["_cid"], "inner")
+    out = joined.groupBy("city").agg(F.count(F.lit(1)).alias("buyers"),
+                                     F.count(F.when(F.col("_sales") >= 2, True)).alias("repeat_buyers"))
+    return out.withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+
+
+REPEAT_BUYERS_BY_CITY_SQL = """
+WITH b AS (SELECT customer_id, count(*) AS n FROM sale_docs WHERE customer_id IS NOT NULL GROUP BY customer_id),
+c AS (SELECT DISTINCT id, city FROM customer_docs WHERE id IS NOT NULL)
+SELECT c.city, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE b.n >= 2) AS BIGINT) AS repeat_buyers,
+       count(*) FILTER (WHERE b.n >= 2) / count(*) AS repeat_share
+FROM b JOIN c ON b.customer_id = c.id GROUP BY c.city
+"""
