@@ -20,53 +20,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
-# A key holding at least this share of the left rows is hot; hot keys are
-# spread over this many salt buckets.
+# A key holding at least this share of the left rows is hot. A hot key is
+# cut into one salt bucket per this many of its rows (at least two), so the
+# pieces stay about the same size however large the key grows.
 HOT_SHARE = 0.01
-SALT_BUCKETS = 32
+ROWS_PER_BUCKET = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> tuple[list, bool]:
-    """Values of ``key`` holding at least ``share`` of the rows, and whether
-    null is one of them. At most 1/share values qualify, so bringing them
-    to the driver is bounded; the count itself is a partial aggregation."""
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> dict:
+    """Values of ``key`` holding at least ``share`` of the rows, with their
+    row counts (None stands for the null key). At most 1/share values
+    qualify, so bringing them to the driver is bounded; the counting is a
+    partial aggregation over the key column."""
     total = df.count()
     if total == 0:
-        return [], False
+        return {}
     rows = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= F.lit(share * total)).select(key).collect())
-    values = [r[0] for r in rows if r[0] is not None]
-    return values, len(values) < len(rows)
+            .where(F.col("_n") >= F.lit(share * total)).collect())
+    return {r[0]: r["_n"] for r in rows}
 
 
-def _is_hot(col: Column, values: list, null_hot: bool) -> Column:
-    hot = col.isin(values) if values else F.lit(False)
-    return hot | (col.isNull() & F.lit(null_hot))
+def _buckets(col: Column, hot: dict, rows_per_bucket: int) -> Column:
+    """Salt buckets of each row's key: 1 for cold keys."""
+    sizes = {k: max(2, -(-n // rows_per_bucket)) for k, n in hot.items()}
+    values = [(k, b) for k, b in sizes.items() if k is not None]
+    out = F.lit(1)
+    if values:
+        lookup = F.create_map(*[F.lit(x) for pair in values for x in pair])
+        out = F.coalesce(F.element_at(lookup, col), F.lit(1))
+    if None in sizes:
+        out = F.when(col.isNull(), F.lit(sizes[None])).otherwise(out)
+    return out
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "inner", null_safe: bool = False, share: float = HOT_SHARE,
-                buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Equi-join that spreads hot keys over ``buckets`` tasks.
-
-    A left row with a hot key gets a salt from a hash of its own values; the
-    right rows of hot keys are repeated once per salt, every other row keeps
-    salt 0. The join on (key, salt) then pairs each left row with exactly
-    the right rows it would pair with unsalted, so inner, left and anti
-    results are unchanged, while a key holding a third of the left rows is
-    cut into ``buckets`` pieces. The repeated right side is bounded by
-    ``buckets`` times the right rows of at most 1/share hot keys.
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Equi-join that cuts hot keys into pieces of about ``rows_per_bucket``
+    left rows.
+
+    A left row with a hot key gets a salt from a hash of its own values,
+    modulo its key's bucket count; the right rows of that key are repeated
+    once per bucket, every other row keeps salt 0. The join on (key, salt)
+    then pairs each left row with exactly the right rows it would pair with
+    unsalted, so inner, left and anti results are unchanged, while a key
+    holding a third of the left rows is spread over many tasks. The repeated
+    right rows of a key number its buckets times its right rows, at most a
+    1/rows_per_bucket share of that key's join output.
     """
-    values, null_hot = hot_keys(left, left_key, share)
+    hot = hot_keys(left, left_key, share)
+    if not null_safe and None in hot and how == "inner":
+        del hot[None]
     lk, rk = F.col(left_key), F.col(right_key)
     hashable = [F.col(f.name) for f in left.schema.fields
                 if not isinstance(f.dataType, (VariantType, MapType))]
-    left_salt = F.when(_is_hot(lk, values, null_hot),
-                       F.pmod(F.xxhash64(*hashable), F.lit(buckets)))
-    salted_left = left.withColumn("_salt", F.coalesce(left_salt, F.lit(0)).cast("int"))
-    right_hot = _is_hot(rk, values, null_hot and null_safe)
-    salts = F.when(right_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.withColumn("_salt_r", F.explode(salts))
+    left_buckets = _buckets(lk, hot, rows_per_bucket)
+    salted_left = left.withColumn(
+        "_salt", F.when(left_buckets > 1, F.pmod(F.xxhash64(*hashable), left_buckets))
+        .otherwise(F.lit(0)).cast("int"))
+    right_hot = {k: n for k, n in hot.items() if k is not None or null_safe}
+    right_buckets = _buckets(rk, right_hot, rows_per_bucket)
+    salted_right = right.withColumn(
+        "_salt_r", F.explode(F.sequence(F.lit(0), (right_buckets - 1).cast("int"))))
     key_match = (salted_left[left_key].eqNullSafe(salted_right[right_key]) if null_safe
                  else salted_left[left_key] == salted_right[right_key])
     cond = key_match & (salted_left["_salt"] == salted_right["_salt_r"])

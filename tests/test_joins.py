@@ -20,8 +20,8 @@ def skewed(spark):
 
 def test_hot_keys_found(skewed):
     left, _ = skewed
-    values, null_hot = hot_keys(left, "key", 0.01)
-    assert "hot" in values and null_hot
+    hot = hot_keys(left, "key", 0.01)
+    assert hot["hot"] == 1000 and None in hot
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -30,7 +30,7 @@ def test_salted_equals_plain(skewed, how, null_safe):
     left, right = skewed
     cond = left["key"].eqNullSafe(right["rkey"]) if null_safe else left["key"] == right["rkey"]
     plain = left.join(right, cond, how)
-    salted = salted_join(left, right, "key", "rkey", how, null_safe=null_safe, buckets=8)
+    salted = salted_join(left, right, "key", "rkey", how, null_safe=null_safe, rows_per_bucket=100)
     assert sorted(salted.columns) == sorted(plain.columns)
     cols = plain.columns
     assert as_multiset(salted.select(*cols).collect()) == as_multiset(plain.collect())
