@@ -1,0 +1,2 @@
+"""Readers and writers: raw tables, landed CSV lines, JSON seed files,
+stored reports, CSV and JSON-array sinks, versioned folders."""

@@ -1,0 +1 @@
+"""Structured Streaming: running live reports and the valid-sales sink."""
