@@ -43,23 +43,22 @@ def build_session(app_name: str = "caisse", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    local-mode session without one gets a new temporary folder; any other
-    session must be configured, since a machine-local folder is not visible
-    to executors on other hosts.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) and
+    makes sure ``DataFrame.checkpoint`` writes there too. A local-mode
+    session without one gets a new temporary folder; any other session must
+    be configured, since a machine-local folder is not visible to executors
+    on other hosts.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that persist results")
-    root = tempfile.mkdtemp(prefix="caisse-")
-    spark.sparkContext.setCheckpointDir(root)
+        if not (context.master or "").startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "before running jobs that persist results")
+        root = tempfile.mkdtemp(prefix="caisse-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
