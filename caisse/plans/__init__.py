@@ -8,4 +8,5 @@ loading             seed files: contents, schema, loading, unique-email load
 serving             stored reports, the serving chain, dashboard, status, JSON
 approximate         approximate distinct buyers and heavy-hitter products
 periods             reports by sale month and late arrivals
+normalized          reports with spelling variants of names folded together
 """
