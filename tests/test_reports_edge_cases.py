@@ -145,3 +145,21 @@ def test_rank_rows_across_many_partitions(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
     assert [r["key"] for r in got] == [r[0] for r in expected]
+
+
+def test_spelling_variants_fold(spark):
+    import unicodedata
+
+    from pyspark.sql import functions as F
+
+    from caisse.plans.normalized import fold_spellings
+
+    # Made-up spellings of one city: case, spaces, decomposed accents.
+    nfd = unicodedata.normalize("NFD", "Pontétienne")
+    rows = [("Pontétienne", 1.0), ("Pontétienne", 2.0), (nfd, 4.0), ("PONTÉTIENNE ", 8.0),
+            ("  Pontétienne", 16.0), ("Pont  étienne", 32.0), ("Lyon", 64.0), (None, 128.0)]
+    df = spark.createDataFrame(rows, "city string, amount double")
+    got = {r["city"]: (r["spellings"], r["documents"], r["_m0"])
+           for r in fold_spellings(df, "city", [F.sum("amount")]).collect()}
+    assert got == {"Pontétienne": (4, 5, 31.0), "Pont  étienne": (1, 1, 32.0),
+                   "Lyon": (1, 1, 64.0), None: (1, 1, 128.0)}
