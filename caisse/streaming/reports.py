@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 
 from caisse.functions.numbers import round_half_even
 from caisse.operators.amounts import line_total
+from caisse.plans.collection_reports import (
+    CITY_REVENUE_LIVE_SQL,
+    PRODUCT_REVENUE_LIVE_SQL,
+    SALES_SUMMARY_SQL,
+)
 from caisse.operators.ranking import top_revenue_key
 from caisse.schemas import SALE_DOCS
 from caisse.session import new_work_dir
@@ -265,3 +270,19 @@ def served_report(spark: SparkSession, tables_dir: str, out_root: str) -> DataFr
     cities = _read_or_empty(spark, where.folder(spark, "city_totals"), CITY_TOTALS_SCHEMA)
     summary = summary_from_totals(products, customer_docs(spark, tables_dir).count())
     return stack_live(served_products(products), served_cities(cities), summary)
+
+
+# The final result of the refresh in SQL over the whole tables (DuckDB
+# dialect): the live product and city reports and the headline row stacked.
+def _refresh_sql() -> str:
+    return f"""
+SELECT 'product' AS report, product AS name, total_sales AS row_count, total_revenue AS revenue
+FROM ({PRODUCT_REVENUE_LIVE_SQL})
+UNION ALL
+SELECT 'city', city, total_transactions, city_revenue FROM ({CITY_REVENUE_LIVE_SQL})
+UNION ALL
+SELECT 'summary', top_product.name, total_sales, total_revenue FROM ({SALES_SUMMARY_SQL})
+"""
+
+
+STREAMING_REPORT_REFRESH_SQL = _refresh_sql()
