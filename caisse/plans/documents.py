@@ -204,3 +204,11 @@ SELECT * FROM (VALUES
   ('customer-analysis', 'customer_total', 3, 'double')
 ) AS t(report, column_name, position, data_type)
 """
+
+LOAD_VERIFICATION_SQL = """
+WITH n AS (SELECT (SELECT count(*) FROM sale_docs) AS s, (SELECT count(*) FROM customer_docs) AS c)
+SELECT 'sales' AS collection, CAST(s AS BIGINT) AS documents, (SELECT min(_id) FROM sale_docs) AS sample_id,
+       s > 0 AND c > 0 AS both_loaded FROM n
+UNION ALL
+SELECT 'customers', CAST(c AS BIGINT), (SELECT min(_id) FROM customer_docs), s > 0 AND c > 0 FROM n
+"""
