@@ -199,3 +199,21 @@ def test_upsert_keeps_unmatched_stored_rows(spark, sf001):
     stored_names = [json.loads(r["doc"]).get("product") for r in table(sf001, "report_docs")
                     if r["collection"] == "product_analysis"]
     assert len(kept) == sum(1 for n in stored_names if n not in fresh)
+
+
+def test_report_files_from_a_folder_tree(spark, sf001, tmp_path):
+    from caisse.sources.stored import report_files
+
+    # Lay the stored files out as a real folder tree, then read them back.
+    for row in table(sf001, "stored_files"):
+        target = tmp_path / row["path"].lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(row["content"].encode("utf-8"))
+    files = report_files(spark, str(tmp_path))
+    from_tree = serving.first_paths(files).collect()
+    from_table = serving.stored_report_first_path(spark, sf001).collect()
+    assert as_multiset(from_tree) == as_multiset(from_table)
+    rows_tree = serving.stored_rows_of(files, "product-analysis").collect()
+    rows_table = serving.stored_rows_of(
+        spark.read.parquet(os.path.join(sf001, "stored_files.parquet")), "product-analysis").collect()
+    assert as_multiset(rows_tree) == as_multiset(rows_table)
