@@ -24,6 +24,7 @@ from caisse.operators.ranking import revenue_order, top_k
 from caisse.schemas import CITY_REPORT, CUSTOMER_REPORT, PRODUCT_REPORT
 from caisse.session import new_work_dir
 from caisse.sources import landed
+from caisse.sources.layout import validated_job_folder, validated_name
 from caisse.sources.sinks import read_plain_csv, write_plain_csv
 from caisse.sources.store import VersionedFolder, collection
 from caisse.sources.tables import read_table
@@ -181,8 +182,8 @@ ORDER BY rank LIMIT 10
 
 # ---------------------------------------------------------------- batch job
 
-CLEAN_OUTPUTS = {"product-analysis": PRODUCT_REPORT, "city-revenue": CITY_REPORT,
-                 "top-customers": CUSTOMER_REPORT}
+CLEAN_OUTPUTS = {"product-analysis": PRODUCT_REPORT, "city-analysis": CITY_REPORT,
+                 "customer-analysis": CUSTOMER_REPORT}
 
 
 def stack_clean_reports(product: DataFrame, city: DataFrame, top: DataFrame) -> DataFrame:
@@ -193,11 +194,12 @@ def stack_clean_reports(product: DataFrame, city: DataFrame, top: DataFrame) ->
                            F.col("total_sales").alias("row_count"),
                            F.col("total_quantity").alias("quantity"), "avg_price",
                            F.col("total_revenue").alias("revenue"))
-            .unionByName(city.select(F.lit("city-revenue").alias("report"), F.col("city").alias("name"),
+            .unionByName(city.select(F.lit(validated_name("city-analysis")).alias("report"),
+                                     F.col("city").alias("name"),
                                      F.col("total_transactions").alias("row_count"),
                                      null_long.alias("quantity"), null_double.alias("avg_price"),
                                      F.col("city_revenue").alias("revenue")))
-            .unionByName(top.select(F.lit("top-customers").alias("report"),
+            .unionByName(top.select(F.lit(validated_name("customer-analysis")).alias("report"),
                                     F.col("customer_id").alias("name"),
                                     F.col("purchase_count").alias("row_count"),
                                     null_long.alias("quantity"), null_double.alias("avg_price"),
@@ -207,7 +209,8 @@ def stack_clean_reports(product: DataFrame, city: DataFrame, top: DataFrame) ->
 def run_clean_batch(lines: DataFrame, out_root: str) -> DataFrame:
     """Run the validated batch job on landed lines and store its reports.
 
-    Writes ``<out_root>/pig-output/{product-analysis,city-revenue,top-customers}``
+    Writes the validated job's folders of the output layout
+    (``<out_root>/pig-output/{product-analysis,city-revenue,top-customers}``)
     as plain comma-separated text, each replacing the folder's earlier
     contents in one commit, sorted by revenue. Returns the stored reports
     read back and stacked.
@@ -222,18 +225,18 @@ def run_clean_batch(lines: DataFrame, out_root: str) -> DataFrame:
     reports = {
         "product-analysis": agg.product_report(good_sales, agg.CLEAN)
         .orderBy(*revenue_order("total_revenue", "product")),
-        "city-revenue": agg.city_report(good_sales, good_customers, agg.CLEAN)
+        "city-analysis": agg.city_report(good_sales, good_customers, agg.CLEAN)
         .orderBy(*revenue_order("city_revenue", "city")),
-        "top-customers": top_customers_of(good_sales).orderBy("rank")
+        "customer-analysis": top_customers_of(good_sales).orderBy("rank")
         .select("customer_id", "purchase_count", "customer_total"),
     }
     stored = {}
     for name, report in reports.items():
-        folder = VersionedFolder(spark, f"{out_root.rstrip('/')}/pig-output/{name}")
+        folder = VersionedFolder(spark, validated_job_folder(out_root, name))
         write_plain_csv(report, folder)
         stored[name] = read_plain_csv(spark, folder.current_paths(), CLEAN_OUTPUTS[name])
-    return stack_clean_reports(stored["product-analysis"], stored["city-revenue"],
-                               stored["top-customers"])
+    return stack_clean_reports(stored["product-analysis"], stored["city-analysis"],
+                               stored["customer-analysis"])
 
 
 def clean_batch_reports(spark: SparkSession, tables_dir: str,

@@ -31,6 +31,12 @@ from caisse.schemas import (
 )
 from caisse.session import new_work_dir
 from caisse.sources.landed import CUSTOMERS_PREFIX, SALES_PREFIX
+from caisse.sources.layout import (
+    REPORT_FOLDERS,
+    collection_job_folder,
+    validated_job_folder,
+    validated_name,
+)
 from caisse.sources.sinks import read_quoted_csv, write_quoted_csv
 from caisse.sources.store import VersionedFolder, collection
 from caisse.sources.tables import customer_docs, read_table, sale_docs
@@ -51,7 +57,7 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str,
                          out_root: str | None = None) -> DataFrame:
     """Write the raw product report as header CSV and read it back."""
     root = out_root or new_work_dir(spark, "report-csv")
-    folder = _folder(spark, root, "spark-output", "product-analysis")
+    folder = VersionedFolder(spark, collection_job_folder(root, "product-analysis"))
     write_quoted_csv(agg.product_report(sale_docs(spark, tables_dir), agg.RAW), folder)
     return read_quoted_csv(spark, folder.current_paths(), PRODUCT_REPORT)
 
@@ -188,7 +194,7 @@ def run_raw_batch(sales: DataFrame, customers: DataFrame, root: str) -> DataFram
                "customer-analysis": agg.customer_report(sales, agg.RAW)}
     back = {}
     for name, report in reports.items():
-        folder = _folder(spark, root, "spark-output", name)
+        folder = VersionedFolder(spark, collection_job_folder(root, name))
         write_quoted_csv(report, folder)
         back[name] = read_quoted_csv(spark, folder.current_paths(), RAW_OUTPUTS[name])
     collection(spark, root, "product_analysis").replace(back["product-analysis"])
@@ -231,13 +237,10 @@ def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
     def count_of(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))
 
-    def text_rows(*parts: str) -> DataFrame:
-        return spark.read.option("lineSep", "\n").text(committed(*parts))
-
-    def committed(*parts: str) -> list[str]:
-        paths = _folder(spark, root, *parts).current_paths()
+    def committed(path: str) -> list[str]:
+        paths = VersionedFolder(spark, path).current_paths()
         if not paths:
-            raise RuntimeError(f"full refresh output {'/'.join(parts)} is missing")
+            raise RuntimeError(f"full refresh output {path} is missing")
         return paths
 
     outputs = [
@@ -246,10 +249,11 @@ def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
         count_of("staged_customers",
                  read_quoted_csv(spark, staged["customers"].current_paths(), CUSTOMERS)),
     ]
-    for name in ("product-analysis", "city-revenue", "top-customers"):
-        outputs.append(count_of(f"pig/{name}", text_rows("pig-output", name)))
+    for name in REPORT_FOLDERS:
+        lines = spark.read.option("lineSep", "\n").text(committed(validated_job_folder(root, name)))
+        outputs.append(count_of(f"pig/{validated_name(name)}", lines))
     for name, schema in RAW_OUTPUTS.items():
-        path = committed("spark-output", name)
+        path = committed(collection_job_folder(root, name))
         outputs.append(count_of(f"spark/{name}", read_quoted_csv(spark, path, schema)))
     outputs.append(count_of("product_analysis", collection(spark, root, "product_analysis").read()))
     result = outputs[0]
