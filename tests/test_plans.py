@@ -50,3 +50,9 @@ def test_city_report_aggregates_before_join(spark, sf001):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join Inner")
     assert join_at >= 0 and "Aggregate [customer_id" in optimized[join_at:]
+
+
+def test_hot_customer_is_salted(spark, sf001):
+    # The test tables hold one customer with a large share of the sales.
+    text = plan_text(documents.sales_customer_join(spark, sf001))
+    assert "_salt" in text and "CartesianProduct" not in text
