@@ -53,12 +53,37 @@ def _buckets(col: Column, hot: dict, rows_per_bucket: int) -> Column:
     return out
 
 
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast size limit in bytes (-1 when switched off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    digits = text.rstrip("kmgb")
+    return int(float(digits) * _UNITS.get(text[len(digits):] or "b", 1))
+
+
+def estimated_size(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is provably small enough to broadcast: its estimated
+    size is within the session's broadcast limit."""
+    limit = broadcast_limit(df.sparkSession)
+    return limit >= 0 and estimated_size(df) <= limit
+
+
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "inner", null_safe: bool = False, share: float = HOT_SHARE,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET, allow_broadcast: bool = True) -> DataFrame:
     """Equi-join that cuts hot keys into pieces of about ``rows_per_bucket``
     left rows.
 
+    When the right side's estimated size is within the broadcast limit it
+    is broadcast instead, and no key can be hot.
+
     A left row with a hot key gets a salt from a hash of its own values,
     modulo its key's bucket count; the right rows of that key are repeated
     once per bucket, every other row keeps salt 0. The join on (key, salt)
@@ -68,6 +93,12 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     right rows of a key number its buckets times its right rows, at most a
     1/rows_per_bucket share of that key's join output.
     """
+    key_match = (left[left_key].eqNullSafe(right[right_key]) if null_safe
+                 else left[left_key] == right[right_key])
+    if allow_broadcast and fits_broadcast(right):
+        # A broadcast right side never shuffles the left one, so a hot key
+        # costs nothing; the size check above is what makes this safe.
+        return left.join(F.broadcast(right), key_match, how)
     hot = hot_keys(left, left_key, share)
     if not null_safe and None in hot and how == "inner":
         del hot[None]

@@ -30,7 +30,10 @@ def test_salted_equals_plain(skewed, how, null_safe):
     left, right = skewed
     cond = left["key"].eqNullSafe(right["rkey"]) if null_safe else left["key"] == right["rkey"]
     plain = left.join(right, cond, how)
-    salted = salted_join(left, right, "key", "rkey", how, null_safe=null_safe, rows_per_bucket=100)
+    salted = salted_join(left, right, "key", "rkey", how, null_safe=null_safe, rows_per_bucket=100,
+                         allow_broadcast=False)
     assert sorted(salted.columns) == sorted(plain.columns)
-    cols = plain.columns
-    assert as_multiset(salted.select(*cols).collect()) == as_multiset(plain.collect())
+    assert as_multiset(salted.select(*plain.columns).collect()) == as_multiset(plain.collect())
+    broadcast = salted_join(left, right, "key", "rkey", how, null_safe=null_safe)
+    assert sorted(broadcast.columns) == sorted(plain.columns)
+    assert as_multiset(broadcast.select(*plain.columns).collect()) == as_multiset(plain.collect())

@@ -52,7 +52,14 @@ def test_city_report_aggregates_before_join(spark, sf001):
     assert join_at >= 0 and "Aggregate [customer_id" in optimized[join_at:]
 
 
-def test_hot_customer_is_salted(spark, sf001):
-    # The test tables hold one customer with a large share of the sales.
+def test_small_customers_broadcast_large_ones_salted(spark, sf001):
     text = plan_text(documents.sales_customer_join(spark, sf001))
+    assert "BroadcastHashJoin" in text and "_salt" not in text
+    # Beyond the broadcast limit the hot customer (the test tables hold one
+    # with a large share of the sales) is salted instead.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(documents.sales_customer_join(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "_salt" in text and "CartesianProduct" not in text

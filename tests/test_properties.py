@@ -78,7 +78,7 @@ def test_salted_join_is_a_join(spark, rows, how, null_safe):
             else sales["customer_id"] == customers["cid"])
     plain = sales.join(customers, cond, how)
     salted = salted_join(sales, customers, "customer_id", "cid", how, null_safe=null_safe,
-                         share=0.05, rows_per_bucket=3)
+                         share=0.05, rows_per_bucket=3, allow_broadcast=False)
     assert as_multiset(salted.select(*plain.columns).collect()) == as_multiset(plain.collect())
 
 
