@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions.numbers import round_half_even
 from caisse.operators.amounts import line_total
+from caisse.operators.joins import fits_broadcast
 from caisse.plans.collection_reports import (
     CITY_REVENUE_LIVE_SQL,
     PRODUCT_REVENUE_LIVE_SQL,
@@ -75,7 +76,10 @@ def running_city_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
     every customer whose id equals its customer_id, null with null (a
     stream-static join), unmatched sales drop."""
     c = customers.select(F.col("id").alias("_cid"), "city")
-    joined = sales.join(c, sales["customer_id"].eqNullSafe(c["_cid"]), "inner")
+    # A customers table within the broadcast limit is sent to every task
+    # once per micro-batch instead of being shuffled with it.
+    right = F.broadcast(c) if fits_broadcast(c) else c
+    joined = sales.join(right, sales["customer_id"].eqNullSafe(right["_cid"]), "inner")
     return (joined.withColumn("_amount", line_total())
             .groupBy("city")
             .agg(F.count(F.lit(1)).alias("total_transactions"),
