@@ -12,8 +12,11 @@ from caisse.functions.numbers import (
     truncate_to_int,
     truncate_to_long,
 )
+from caisse.functions.text import contains_ignore_case, split_trim
 
 __all__ = [
+    "contains_ignore_case",
+    "split_trim",
     "euro_text",
     "fixed_decimals",
     "iso_timestamp",

@@ -207,3 +207,19 @@ def test_json_array_export(spark):
 def test_collection_helper_paths(spark, tmp_path):
     c = collection(spark, str(tmp_path), "sales")
     assert c.path.endswith("/collections/sales")
+
+
+def test_append_or_default(spark, tmp_path):
+    from caisse.plans.loading import append_or_default
+
+    # Made-up seed files: one with two sales, none with customers.
+    seeds = spark.createDataFrame([("/seed/sales-a.json", '[{"id": "s1"}, {"id": "s2"}]')],
+                                  "file_name string, body string")
+    root = str(tmp_path / "append")
+    append_or_default(seeds, root, "sales")
+    append_or_default(seeds, root, "sales")
+    append_or_default(seeds, root, "customers")
+    sales = collection(spark, root, "sales").read()
+    assert sales.count() == 4 and sales.select("_id").distinct().count() == 4
+    customers = collection(spark, root, "customers").read().collect()
+    assert len(customers) == 3 and {r["source"] for r in customers} == {"defaults"}
