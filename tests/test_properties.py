@@ -89,3 +89,51 @@ def test_rounding_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round_half_even(F.col("x"))).collect()]
     assert got == [round(v, 2) for v in values]
+
+
+NUMBER_TOKENS = ["2.7", "abc", " 3", "1e3", "NaN", "Infinity", "-Infinity", "", "-2.9", "+4", ".5",
+                 "5.", "3000000000", "-2147483648", "2147483647.9", "1E-2", "\t7\r", "\x00 8", "1_000",
+                 "0x10", "1.5d", "inf", "nan", "12,5", "\u00a09", "-0", "1e400"]
+TEXT_TOKENS = ["s1", "", " c1", "C1", "é", "a\"b", "x\r", "\ufeffid", "\u00a0 2\u3000"]
+
+
+def python_number(text):
+    """The typing rule for number fields, written directly in Python."""
+    import re
+
+    # Surrounding white space, separators and control characters.
+    edge = "[\\x00-\\x20\\x7f-\\x9f\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+    t = re.sub(f"^{edge}+|{edge}+$", "", text)
+    if re.fullmatch(r"[+-]?NaN", t):
+        return float("nan")
+    if re.fullmatch(r"(NaN|[+-]?(Infinity|[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?))", t):
+        return float(t.replace("Infinity", "inf"))
+    return None
+
+
+def python_int(text):
+    d = python_number(text)
+    if d is None or d != d or not (-2147483649.0 < d < 2147483648.0):
+        return None
+    return int(d)
+
+
+@SETTINGS
+@given(lines=st.lists(st.lists(st.sampled_from(NUMBER_TOKENS + TEXT_TOKENS), min_size=0, max_size=8),
+                      min_size=1, max_size=25))
+def test_landed_typing_matches_a_direct_reading(spark, lines):
+    from caisse.sources.landed import landed_sales
+
+    texts = [",".join(fields) for fields in lines]
+    df = spark.createDataFrame([("/data/sales/f.csv", t) for t in texts], "file_name string, line string")
+    got = [tuple(r)[1:] for r in landed_sales(df).collect()]
+    expected = []
+    for t in texts:
+        parts = t.split(",")
+
+        def field(i):
+            return parts[i] if i < len(parts) and parts[i] != "" else None
+        q, p = field(2), field(3)
+        expected.append((field(0), field(1), None if q is None else python_int(q),
+                         None if p is None else python_number(p), field(4), field(5)))
+    assert as_multiset(got) == as_multiset(expected)

@@ -91,7 +91,7 @@ def test_report_documents(spark):
 def test_seed_bodies(spark, tmp_path):
     # Made-up seed files, some deliberately cut off or of the wrong JSON kind.
     bodies = spark.createDataFrame([
-        ("/seed/sales-a.json", '﻿[{"id": "s1", "quantity": 1.0, "price": "2"}, 5, {"id": 7}]'),
+        ("/seed/sales-a.json", '\ufeff[{"id": "s1", "quantity": 1.0, "price": "2"}, 5, {"id": 7}]'),
         ("/seed/sales-b.json", "   \n"),
         ("/seed/sales-c.json", '[{"id": "s2"'),
         ("/seed/sales-d.json", '{"id": "s3"}'),
@@ -132,7 +132,7 @@ def test_unique_email_rule(spark):
 def test_landed_lines_and_rejects(spark):
     # Made-up landed lines covering header, blank, short, odd numbers and a CR.
     lines = spark.createDataFrame([
-        ("/data/sales/s.csv", "﻿id,product,quantity,price,date,customer_id"),
+        ("/data/sales/s.csv", "\ufeffid,product,quantity,price,date,customer_id"),
         ("/data/sales/s.csv", ""),
         ("/data/sales/s.csv", "s1,P,2.7,10,2024-01-01,c1\r"),
         ("/data/sales/s.csv", "s2,P, 3 ,NaN,,c1"),
@@ -151,7 +151,7 @@ def test_landed_lines_and_rejects(spark):
     assert [c["age"] for c in customers] == [119, 120, 1]
     reasons = sorted((r["line"], r["reason"]) for r in rejected_lines(lines).collect())
     assert reasons == sorted([
-        ("﻿id,product,quantity,price,date,customer_id", "price"), ("", "price"),
+        ("\ufeffid,product,quantity,price,date,customer_id", "price"), ("", "price"),
         ("s2,P, 3 ,NaN,,c1", "price"), ("s4,R,0,5", "quantity"),
         ("c2,Bo,b@x,Lyon,120", "age"), (",Cy,c@x,Nice,1", "id")])
 
