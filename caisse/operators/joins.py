@@ -91,7 +91,9 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     unsalted, so inner, left and anti results are unchanged, while a key
     holding a third of the left rows is spread over many tasks. The repeated
     right rows of a key number its buckets times its right rows, at most a
-    1/rows_per_bucket share of that key's join output.
+    1/rows_per_bucket share of that key's join output. Keys below ``share``
+    that still outgrow a task are left to adaptive execution, which splits
+    skewed sort-merge join partitions at run time.
     """
     key_match = (left[left_key].eqNullSafe(right[right_key]) if null_safe
                  else left[left_key] == right[right_key])
