@@ -115,6 +115,9 @@ def test_seed_bodies(spark, tmp_path):
         counts = {r["collection"]: (r["documents"], r["source"])
                   for r in load_seed_collections(bodies, root).collect()}
         assert counts == {"sales": (2, "files"), "customers": (3, "defaults")}
+    # Documents keep their JSON types as written: 1.0 stays a fraction.
+    docs = [r["doc"] for r in collection(spark, root, "sales").read().collect()]
+    assert any('"quantity":1.0' in d.replace(" ", "") for d in docs)
 
 
 def test_unique_email_rule(spark):
