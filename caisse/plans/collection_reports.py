@@ -321,3 +321,36 @@ SELECT c.city, CAST(count(*) AS BIGINT) AS buyers,
        count(*) FILTER (WHERE b.n >= 2) / count(*) AS repeat_share
 FROM b JOIN c ON b.customer_id = c.id GROUP BY c.city
 """
+
+
+# -------------------------------------------------------------- price spread
+
+def product_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, how its unit price varies (discounts): lowest, highest
+    and number of distinct prices, priced documents, and the share of them
+    sold below the highest price. Null and NaN prices are left out.
+
+    Documents are first counted per (product, price), a partial aggregation;
+    the share below the highest price is the priced documents less those at
+    the highest price, taken with ``max_by`` in the same aggregate.
+    """
+    priced = sale_docs(spark, tables_dir).where(F.col("price").isNotNull() & ~F.isnan("price"))
+    per_price = priced.groupBy("product", "price").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_price.groupBy("product").agg(
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+        F.count(F.lit(1)).alias("distinct_prices"), F.sum("_n").alias("documents"),
+        F.max_by("_n", "price").alias("_at_max"))
+    return out.select("product", "min_price", "max_price", "distinct_prices", "documents",
+                      ((F.col("documents") - F.col("_at_max")) / F.col("documents"))
+                      .alias("discounted_share"))
+
+
+PRODUCT_PRICE_SPREAD_SQL = """
+WITH p AS (
+  SELECT product, price, count(*) AS n FROM sale_docs
+  WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY product, price)
+SELECT product, min(price) AS min_price, max(price) AS max_price,
+       CAST(count(*) AS BIGINT) AS distinct_prices, CAST(sum(n) AS BIGINT) AS documents,
+       (sum(n) - arg_max(n, price)) / sum(n) AS discounted_share
+FROM p GROUP BY product
+"""
