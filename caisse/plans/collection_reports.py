@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caisse.functions.numbers import round_half_even
 from caisse.operators import aggregates as agg
 from caisse.operators.amounts import line_total
+from caisse.operators.joins import join_to_customers
 from caisse.operators.ranking import (
     highest_revenue_product,
     rank_rows,
@@ -354,3 +355,31 @@ SELECT product, min(price) AS min_price, max(price) AS max_price,
        (sum(n) - arg_max(n, price)) / sum(n) AS discounted_share
 FROM p GROUP BY product
 """
+
+
+# ----------------------------------------------------------------- age bands
+
+def revenue_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ten-year age band of customers with a valid age (1 to 119):
+    joined sales, revenue and distinct buyers, over the inner join on
+    customer_id = id (a sale counts once per matching customer document).
+    Sales are aggregated per customer_id before the join."""
+    per_customer = agg.spend_by_customer_id(sale_docs(spark, tables_dir), agg.RAW)
+    customers = (customer_docs(spark, tables_dir)
+                 .where((F.col("age") > 0) & (F.col("age") < 120))
+                 .withColumn("age_band", (F.floor(F.col("age") / 10) * 10).cast("int")))
+    joined = join_to_customers(per_customer, customers, "age_band")
+    return (joined.groupBy("age_band")
+            .agg(F.sum("_n").cast("bigint").alias("transactions"),
+                 F.sum("_amt").alias("revenue"),
+                 F.count_distinct("customer_id").alias("buyers")))
+
+
+REVENUE_BY_AGE_BAND_SQL = """
+SELECT CAST(floor(c.age / 10) * 10 AS INTEGER) AS age_band, CAST(count(*) AS BIGINT) AS transactions,
+       sum(CAST(s.quantity AS DOUBLE) * s.price) AS revenue,
+       CAST(count(DISTINCT s.customer_id) AS BIGINT) AS buyers
+FROM sale_docs s JOIN customer_docs c ON s.customer_id = c.id
+WHERE c.age > 0 AND c.age < 120
+GROUP BY 1
+"""
