@@ -137,3 +137,14 @@ def test_landed_typing_matches_a_direct_reading(spark, lines):
         expected.append((field(0), field(1), None if q is None else python_int(q),
                          None if p is None else python_number(p), field(4), field(5)))
     assert as_multiset(got) == as_multiset(expected)
+
+
+@SETTINGS
+@given(lines=st.lists(st.text(alphabet='ab ",\r', max_size=20), min_size=1, max_size=25))
+def test_quoted_split_matches_a_direct_reading(spark, lines):
+    from caisse.sources.stored import split_quoted
+    from tests.test_brute_force import split_fields
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["f"] for r in df.select("i", split_quoted(F.col("line")).alias("f")).collect()}
+    assert [got[i] for i in range(len(lines))] == [split_fields(t) for t in lines]
