@@ -148,3 +148,17 @@ def test_quoted_split_matches_a_direct_reading(spark, lines):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
     got = {r["i"]: r["f"] for r in df.select("i", split_quoted(F.col("line")).alias("f")).collect()}
     assert [got[i] for i in range(len(lines))] == [split_fields(t) for t in lines]
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.just(0.0),
+                                 st.floats(min_value=1e-12, max_value=1e18),
+                                 st.floats(min_value=-1e18, max_value=-1e-12)),
+                       min_size=1, max_size=30))
+def test_plain_number_text_round_trips(spark, values):
+    from caisse.functions.numbers import plain_number_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    texts = [r[0] for r in df.select(plain_number_text(F.col("x"))).collect()]
+    assert all("E" not in t and "e" not in t for t in texts)
+    assert [float(t) for t in texts] == values
