@@ -162,3 +162,12 @@ def test_plain_number_text_round_trips(spark, values):
     texts = [r[0] for r in df.select(plain_number_text(F.col("x"))).collect()]
     assert all("E" not in t and "e" not in t for t in texts)
     assert [float(t) for t in texts] == values
+
+
+@SETTINGS
+@given(eighths=st.lists(st.integers(min_value=-80000, max_value=80000), min_size=1, max_size=30))
+def test_rounding_exact_ties_go_to_even(spark, eighths):
+    values = [n / 8 for n in eighths]  # exact in binary; x.125 and x.375 are true ties
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(round_half_even(F.col("x"))).collect()]
+    assert got == [round(v, 2) for v in values]
