@@ -93,20 +93,28 @@ def euro_text(value: Column | str) -> Column:
 
 
 def plain_number_text(value: Column | str) -> Column:
-    """A number as plain decimal text (no exponent), shortest digits kept.
-
-    Integers print as they are. Doubles go through a decimal of scale 18
-    (or 0 beyond 1e19); trailing zeros and a bare dot are removed.
+    """A number as plain decimal text (no exponent), with the digits of its
+    shortest exact form: 12345678.9 rather than 1.23456789E7, 0.00000008
+    rather than 8.0E-8. Trailing fraction zeros and a bare dot are dropped.
     """
     v = _col(value)
-    small = v.try_cast("decimal(38,18)").cast("string")
-    large = v.try_cast("decimal(38,0)").cast("string")
-    text = F.when(F.abs(v) < F.lit(1e19), small).otherwise(large)
-    text = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    text = v.cast("string")
+    pattern = r"^(-?)([0-9]+)(?:\.([0-9]+))?E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    whole = F.regexp_extract(text, pattern, 2)
+    digits = F.concat(whole, F.regexp_extract(text, pattern, 3))
+    point = F.length(whole) + F.regexp_extract(text, pattern, 4).cast("int")
+    expanded = (F.when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+                .when(point >= F.length(digits),
+                      F.concat(sign, digits, F.repeat(F.lit("0"), point - F.length(digits))))
+                .otherwise(F.concat(sign, digits.substr(F.lit(1), point), F.lit("."),
+                                    digits.substr(point + 1, F.length(digits)))))
+    plain = F.when(text.contains("E"), expanded).otherwise(text)
+    plain = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return (F.when(F.isnan(v), F.lit("NaN"))
             .when(v == F.lit(float("inf")), F.lit("Infinity"))
             .when(v == F.lit(float("-inf")), F.lit("-Infinity"))
-            .otherwise(text))
+            .otherwise(plain))
 
 
 def iso_timestamp(ts: Column | None = None) -> Column:

@@ -151,10 +151,7 @@ def test_quoted_split_matches_a_direct_reading(spark, lines):
 
 
 @SETTINGS
-@given(values=st.lists(st.one_of(st.just(0.0),
-                                 st.floats(min_value=1e-12, max_value=1e18),
-                                 st.floats(min_value=-1e18, max_value=-1e-12)),
-                       min_size=1, max_size=30))
+@given(values=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=30))
 def test_plain_number_text_round_trips(spark, values):
     from caisse.functions.numbers import plain_number_text
 
