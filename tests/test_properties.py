@@ -168,3 +168,21 @@ def test_rounding_exact_ties_go_to_even(spark, eighths):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round_half_even(F.col("x"))).collect()]
     assert got == [round(v, 2) for v in values]
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(st.text(alphabet="0123456789+-.eE \t", max_size=8),
+                                st.sampled_from(["NaN", "-NaN", "Infinity", "+Infinity", "-Infinity",
+                                                 "nan", "inf", "1.5d", "0x1"])),
+                      min_size=1, max_size=30))
+def test_number_parsing_matches_a_direct_reading(spark, texts):
+    from caisse.functions.numbers import parse_double, parse_int
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = {r["i"]: (r["d"], r["n"]) for r in
+            df.select("i", parse_double("t").alias("d"), parse_int("t").alias("n")).collect()}
+    for i, t in enumerate(texts):
+        d, n = rows[i]
+        want = python_number(t)
+        assert (d is None and want is None) or (d != d and want != want) or d == want, t
+        assert n == python_int(t), t
