@@ -186,3 +186,24 @@ def test_number_parsing_matches_a_direct_reading(spark, texts):
         want = python_number(t)
         assert (d is None and want is None) or (d != d and want != want) or d == want, t
         assert n == python_int(t), t
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["A", "B", "b", "C", None]),
+                               st.sampled_from([0.0, 5.0, 10.0, -3.0, float("nan")])),
+                     min_size=0, max_size=15))
+def test_top_product_matches_a_direct_choice(spark, rows):
+    from caisse.plans.collection_reports import _top_product_row
+
+    sales = spark.createDataFrame([(f"d{i}", "s", p, 1, r, None, "c") for i, (p, r) in enumerate(rows)],
+                                  SALE_DOCS)
+    got = _top_product_row(sales).first()
+    totals = {}
+    for p, r in rows:
+        totals[p] = totals.get(p, 0.0) + r
+    if not totals:
+        assert (got["product"], got["total_revenue"]) == ("N/A", 0.0)
+        return
+    best = min(totals.items(), key=lambda kv: (math.isnan(kv[1]), -kv[1] if not math.isnan(kv[1]) else 0,
+                                               kv[0] is None, kv[0] or ""))
+    assert got["product"] == best[0]
