@@ -207,3 +207,13 @@ def test_top_product_matches_a_direct_choice(spark, rows):
     best = min(totals.items(), key=lambda kv: (math.isnan(kv[1]), -kv[1] if not math.isnan(kv[1]) else 0,
                                                kv[0] is None, kv[0] or ""))
     assert got["product"] == best[0]
+
+
+@SETTINGS
+@given(values=st.lists(st.floats(min_value=-1e12, max_value=1e12), min_size=1, max_size=30))
+def test_euro_text_matches_python_formatting(spark, values):
+    from caisse.functions.numbers import euro_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(euro_text(F.col("x"))).collect()]
+    assert got == [f"{v:.2f}€" for v in values]
