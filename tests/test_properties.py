@@ -217,3 +217,28 @@ def test_euro_text_matches_python_formatting(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(euro_text(F.col("x"))).collect()]
     assert got == [f"{v:.2f}€" for v in values]
+
+
+@SETTINGS
+@given(rows=sales_rows)
+def test_quality_counts_match_a_direct_count(spark, rows):
+    from caisse.operators.quality import sales_quality
+
+    sales = to_sales(spark, rows)
+    customer_ids = ["c1", "C1", None]
+    customers = spark.createDataFrame([(f"k{i}", c, "n", "e", "x", 30) for i, c in enumerate(customer_ids)],
+                                      CUSTOMER_DOCS)
+    got = {r["rule"]: r["documents"] for r in sales_quality(sales, customers).collect()}
+    known = {c for c in customer_ids if c is not None}
+    want = {
+        "price_missing": sum(pr is None for _, _, pr, _ in rows),
+        "price_not_positive": sum(pr is not None and not pr > 0 for _, _, pr, _ in rows),
+        "quantity_missing": sum(q is None for _, q, _, _ in rows),
+        "quantity_not_positive": sum(q is not None and q <= 0 for _, q, _, _ in rows),
+        "product_missing": sum(p is None for p, _, _, _ in rows),
+        "customer_missing": sum(c is None for _, _, _, c in rows),
+        "orphan": sum(c is not None and c not in known for _, _, _, c in rows),
+        "valid": sum(pr is not None and pr > 0 and q is not None and q > 0 and p is not None
+                     and c is not None for p, q, pr, c in rows),
+    }
+    assert got == want
