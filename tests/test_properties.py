@@ -242,3 +242,30 @@ def test_quality_counts_match_a_direct_count(spark, rows):
                      and c is not None for p, q, pr, c in rows),
     }
     assert got == want
+
+
+@SETTINGS
+@given(rows=sales_rows)
+def test_city_reports_match_a_direct_join(spark, rows):
+    sales = to_sales(spark, rows)
+    custs = [("k1", "c1", "Paris"), ("k2", "c1", "Lyon"), ("k3", None, "Nice"), ("k4", "c2", None),
+             ("k5", "C1", "Paris")]
+    customers = spark.createDataFrame([(k, i, "n", "e", city, 30) for k, i, city in custs], CUSTOMER_DOCS)
+    for profile, null_safe in (("raw", False), ("live", True)):
+        want = {}
+        for _, q, pr, c in rows:
+            for _, cid, city in custs:
+                if cid == c and (c is not None or null_safe):
+                    n, amt, buyers = want.get(city, (0, None, set()))
+                    a = q * pr if q is not None and pr is not None else None
+                    amt = amt if a is None else (a if amt is None else amt + a)
+                    want[city] = (n + 1, amt, buyers | ({c} if c is not None else set()))
+        got = {r["city"]: r for r in agg.city_report(sales, customers, profile).collect()}
+        assert set(got) == set(want)
+        for city, (n, amt, buyers) in want.items():
+            assert got[city]["total_transactions"] == n
+            if profile == "raw":
+                assert close(got[city]["city_revenue"], amt)
+                assert got[city]["unique_customers"] == len(buyers)
+            else:
+                assert close(got[city]["city_revenue"], round(amt or 0.0, 2))
