@@ -269,3 +269,22 @@ def test_city_reports_match_a_direct_join(spark, rows):
                 assert got[city]["unique_customers"] == len(buyers)
             else:
                 assert close(got[city]["city_revenue"], round(amt or 0.0, 2))
+
+
+@SETTINGS
+@given(emails=st.lists(st.sampled_from(["a@x", "A@x", " a@x", "b@x", None]), min_size=0, max_size=20),
+       stored=st.lists(st.sampled_from(["b@x", None, "z@x"]), max_size=3))
+def test_unique_email_rule_matches_a_direct_pass(spark, emails, stored):
+    from caisse.plans.loading import unique_email_decisions
+
+    incoming = spark.createDataFrame([("f1" if i % 2 else "f0", i, e) for i, e in enumerate(emails)],
+                                     "file_name string, position long, email string")
+    taken = spark.createDataFrame([(e,) for e in stored], "email string")
+    got = {(r["file_name"], r["position"]): r["accepted"]
+           for r in unique_email_decisions(incoming, taken).collect()}
+    seen = set(stored)
+    want = {}
+    for f, i, e in sorted(("f1" if i % 2 else "f0", i, e) for i, e in enumerate(emails)):
+        want[(f, i)] = e not in seen
+        seen.add(e)
+    assert got == want
