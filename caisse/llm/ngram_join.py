@@ -337,3 +337,12 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, percent: int =
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every document under links of at least 75% common five-word shingles."""
     return jaccard_components(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def one_per_component(spark: SparkSession, documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The document of least doc_id of each component; rows equal in doc_id and text count once.
+
+    Documents without words, and those without a doc_id, all stay."""
+    kept = jaccard_components(spark, documents, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    first = documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return first.unionByName(documents.where("doc_id is null"))
