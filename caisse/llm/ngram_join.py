@@ -2,10 +2,12 @@
 
 1. Every text becomes the sorted set of its shingle hashes; equal sets are one node.
 2. Two sets that link share a shingle among the first n - ceil(p * n / 100) + 1 of
-   each, in any order common to all documents. The order used puts shingles that very
-   many documents share last. The documents holding such a shingle form its group,
-   named after their least node; the shingles of a group of copies name mostly the
-   same node, so a document joins few groups.
+   each, in any order common to all documents, and k more among the first k more. The
+   order used puts shingles that very many documents share last. k is a share of the set's
+   size; a set with no more than the least partner's k of these shingles in other sets
+   links with nothing. The others that hold a
+   shingle form its group, named after their least node; the shingles of a group of
+   copies name mostly the same node, so a document joins few groups.
 3. Inside a group every document is compared with the named node, which settles copies
    at linear cost. The rest are queries of a T-occurrence search over the group's
    inverted lists (DivideSkip): short lists are heap-merged, long ones binary-probed.
@@ -34,6 +36,9 @@ FREQUENT_SHARE = 1000
 COUNTED_SHINGLES = 4_000_000
 BUCKET_POSTINGS = 1_000_000
 PART_SHINGLES = 2_000_000
+SIZE_STEP = 1.01
+# k is the set's size over this
+MORE_SHARED = 8
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,6 +48,11 @@ def overlap_needed(n: int, m: int, percent: int) -> int:
     return -(-percent * (n + m) // (100 + percent))
 
 
+def size_class(n: int) -> int:
+    """Size on a scale of equal ratios, exact enough to tell sets apart that cannot link."""
+    return int(math.log(n) / math.log(SIZE_STEP))
+
+
 def set_id(shingles: np.ndarray) -> int:
     """Hash of a whole set: equal sets, equal ids."""
     return int(mix(mix(shingles + np.uint64(len(shingles))).sum(keepdims=True)).view(np.int64)[0])
@@ -87,11 +97,11 @@ def _batch(**columns) -> pa.RecordBatch:
 
 
 def _prefixes(frequent, buckets: int, percent: int):
-    """Memberships through frequent shingles, and the other prefix shingles packed by bucket."""
+    """The prefix shingles of each set packed by bucket; for frequent ones, in negative buckets, their group's name."""
     def run(batches: Batches) -> Batches:
         common, names = frequent.value
         for batch in batches:
-            seen, shingles, nodes, groups = set(), [], [], [np.zeros((0, 2), np.int64)]
+            seen, shingles, nodes, sizes, groups = set(), [], [], [], [np.zeros((0, 2), np.int64)]
             for found in shingle_sets(batch.column("text")):
                 node = set_id(found)
                 if node in seen or not len(found):
@@ -99,50 +109,57 @@ def _prefixes(frequent, buckets: int, percent: int):
                 seen.add(node)
                 at = np.searchsorted(common, found)
                 often = common[np.minimum(at, len(common) - 1)] == found if len(common) else np.zeros(len(found), bool)
-                length = len(found) - math.ceil(percent * len(found) / 100) + 1
+                length = len(found) - math.ceil(percent * len(found) / 100) + 1 + len(found) // MORE_SHARED
                 rare = found[~often][:length]
                 shingles.append(rare)
                 nodes.append(np.full(len(rare), node, np.int64))
+                sizes.append(np.full(len(rare), size_class(len(found)), np.uint16))
                 if len(rare) < length:
-                    named = np.unique(names[at[often][: length - len(rare)]])
+                    named = names[at[often][: length - len(rare)]]
                     groups.append(np.stack([np.full(len(named), node), named], 1))
             if not seen:
                 continue
             pairs = np.concatenate(groups)
-            shingles, nodes = np.concatenate(shingles), np.concatenate(nodes)
+            shingles, nodes, sizes = np.concatenate(shingles), np.concatenate(nodes), np.concatenate(sizes)
             order = np.argsort(shingles % np.uint64(buckets), kind="stable")
-            shingles, nodes = shingles[order], nodes[order]
+            shingles, nodes, sizes = shingles[order], nodes[order], sizes[order]
             kept, starts = np.unique(shingles % np.uint64(buckets), return_index=True)
             ends = [*starts[1:].tolist(), len(shingles)]
             # 32 bits tell the shingles of a bucket apart well enough: a clash only adds a comparison
             short = (shingles >> np.uint64(32)).astype(np.uint32)
             parts = list(zip(starts.tolist(), ends, strict=False)) if len(shingles) else []
             yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array([*kept.astype(np.int64).tolist()][: len(parts)] + [-1] * bool(len(pairs)), pa.int64()),
+                "bucket": pa.array(kept.astype(np.int64).tolist()[: len(parts)] + [-1 - int(nodes[0]) % buckets] * bool(len(pairs)), pa.int64()),
                 "shingles": pa.array([short[a:b].tobytes() for a, b in parts] + [pairs[:, 1].tobytes()] * bool(len(pairs)), pa.binary()),
-                "nodes": pa.array([nodes[a:b].tobytes() for a, b in parts] + [pairs[:, 0].tobytes()] * bool(len(pairs)), pa.binary())})
+                "nodes": pa.array([nodes[a:b].tobytes() for a, b in parts] + [pairs[:, 0].tobytes()] * bool(len(pairs)), pa.binary()),
+                "sizes": pa.array([sizes[a:b].tobytes() for a, b in parts] + [b""] * bool(len(pairs)), pa.binary())})
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """(node, leader) of the inverted lists of a bucket that hold at least two nodes."""
-    shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32)
-    nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
-    order = np.lexsort((nodes, shingles))
-    shingles, nodes = shingles[order], nodes[order]
-    fresh = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    ends = np.append(fresh[1:], len(shingles))
-    several = nodes[ends - 1] != nodes[fresh]
-    leaders = np.repeat(nodes[fresh], ends - fresh)
-    kept = np.repeat(several, ends - fresh)
-    pairs = np.unique(np.stack([nodes[kept], leaders[kept]], 1), axis=0)
-    return pa.table({"node": pairs[:, 0], "leader": pairs[:, 1]})
-
-
-def _unpacked(batches: Batches) -> Batches:
-    for batch in batches:
-        for leaders, nodes in zip(batch.column("shingles").to_pylist(), batch.column("nodes").to_pylist(), strict=True):
-            yield pa.RecordBatch.from_pydict({"node": np.frombuffer(nodes, np.int64), "leader": np.frombuffer(leaders, np.int64)})
+def _shared(percent: int):
+    """(node, leader, lists): how many inverted lists of a bucket that hold at least two nodes name each leader.
+
+    A list is cut where the next larger set is too large to link with any smaller one."""
+    step = math.ceil(math.log(100 / percent) / math.log(SIZE_STEP)) + 1
+
+    def counted(pairs: np.ndarray) -> pa.Table:
+        pairs, lists = np.unique(pairs, axis=0, return_counts=True)
+        return pa.table({"node": pairs[:, 0], "leader": pairs[:, 1], "lists": lists})
+
+    def run(table: pa.Table) -> pa.Table:
+        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
+        if table["bucket"][0].as_py() < 0:
+            return counted(np.stack([nodes, np.frombuffer(b"".join(table["shingles"].to_pylist()), np.int64)], 1))
+        shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32)
+        sizes = np.frombuffer(b"".join(table["sizes"].to_pylist()), np.uint16).astype(int)
+        order = np.lexsort((sizes, shingles))
+        shingles, nodes, sizes = shingles[order], nodes[order], sizes[order]
+        fresh = np.flatnonzero(np.concatenate([[True], (shingles[1:] != shingles[:-1]) | (np.diff(sizes) > step)]))
+        lengths = np.diff(np.append(fresh, len(shingles)))
+        leaders = np.minimum.reduceat(nodes, fresh)
+        several = np.repeat(leaders != np.maximum.reduceat(nodes, fresh), lengths)
+        return counted(np.stack([nodes[several], np.repeat(leaders, lengths)[several]], 1))
+    return run
 
 
 def divide_skip(query: np.ndarray, lists: dict[int, list[int]], needed: int) -> dict[int, int]:
@@ -301,14 +318,13 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, percent: int =
     order = np.argsort(shingles)
     common = spark.sparkContext.broadcast((shingles[order], frequent["name"].to_numpy(np.int64)[order]))
     buckets = max(16, totals[1] // BUCKET_POSTINGS)
-    packed = documents.mapInArrow(_prefixes(common, buckets, percent), "bucket long, shingles binary, nodes binary")
-    packed = stored(spark, packed, "prefix-shingles")
-    members = stored(spark, packed.where("bucket >= 0").groupBy("bucket").applyInArrow(_shared, "node long, leader long")
-                     .unionByName(packed.where("bucket < 0").mapInArrow(_unpacked, "node long, leader long"))
-                     .distinct(), "groups")
+    packed = documents.mapInArrow(_prefixes(common, buckets, percent), "bucket long, shingles binary, nodes binary, sizes binary")
+    shared = stored(spark, packed.groupBy("bucket").applyInArrow(_shared(percent), "node long, leader long, lists long"), "groups")
 
     nodes = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
-    members = members.join(nodes.withColumnRenamed("set_id", "node"), "node")
+    linkable = shared.groupBy("node").agg(F.sum("lists").alias("lists")).join(nodes.withColumnRenamed("set_id", "node"), "node") \
+        .where(F.col("lists") > F.floor(F.ceil(F.col("n") * percent / 100) / MORE_SHARED)).drop("lists")
+    members = stored(spark, shared.select("node", "leader").distinct().join(linkable, "node"), "members")
     groups = members.groupBy("leader").agg(F.count("*").alias("size"), F.ceil(F.sum("n") / part_shingles).alias("parts")).where("size > 1")
     members = members.join(groups, "leader")
     parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)) \
