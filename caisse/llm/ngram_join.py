@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -34,7 +33,8 @@ from caisse.llm.tokens import mix, shingle_sets
 SIMILAR_PERCENT = 75
 FREQUENT_SHARE = 1000
 COUNTED_SHINGLES = 4_000_000
-BUCKET_POSTINGS = 1_000_000
+BUCKET_POSTINGS = 200_000
+HEAP_ENTRIES = 500
 PART_SHINGLES = 2_000_000
 SIZE_STEP = 1.01
 # k is the set's size over this
@@ -43,11 +43,6 @@ MORE_SHARED = 8
 Batches = Iterator[pa.RecordBatch]
 
 
-def overlap_needed(n: int, m: int, percent: int) -> int:
-    """Least number of common elements with which sets of n and m elements link."""
-    return -(-percent * (n + m) // (100 + percent))
-
-
 def size_class(n: int) -> int:
     """Size on a scale of equal ratios, exact enough to tell sets apart that cannot link."""
     return int(math.log(n) / math.log(SIZE_STEP))
@@ -162,38 +157,43 @@ def _shared(percent: int):
     return run
 
 
-def divide_skip(query: np.ndarray, lists: dict[int, list[int]], needed: int) -> dict[int, int]:
-    """Documents that occur on at least `needed` of the query's inverted lists, with their counts.
+def merged_counts(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The documents of several inverted lists and on how many of the lists each stands.
+
+    A few short lists are heap-merged; many entries, as copies have, are counted in one array."""
+    if sum(map(len, lists)) <= HEAP_ENTRIES:
+        found = [(doc, sum(1 for _ in same)) for doc, same in groupby(heapq.merge(*map(np.ndarray.tolist, lists)))]
+        return np.array([d for d, _ in found], int), np.array([c for _, c in found], int)
+    counts = np.bincount(np.concatenate(lists))
+    docs = np.flatnonzero(counts)
+    return docs, counts[docs]
+
+
+def divide_skip(lists: list[np.ndarray], needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents that stand on at least `needed` of a query's sorted inverted lists, with their counts.
 
     The longest lists, fewer than `needed` of them, are set aside: a document
-    must then occur often enough on the others, which are heap-merged, and is
-    looked up in the long ones by binary search.
-    """
-    found = sorted((lists[s] for s in query.tolist() if s in lists), key=len, reverse=True)
-    if len(found) < needed:
-        return {}
-    aside = min(needed - 1, int(needed / (0.01 * math.log2(len(found[0]) + 1) + 1)))
-    long, short = found[:aside], found[aside:]
-    counts = {}
-    for doc, same in groupby(heapq.merge(*short)):
-        count = sum(1 for _ in same)
-        if count < needed - aside:
-            continue
-        for k, entries in enumerate(long):
-            if count + len(long) - k < needed:
-                break
-            at = bisect_left(entries, doc)
-            count += at < len(entries) and entries[at] == doc
-        if count >= needed:
-            counts[doc] = count
-    return counts
-
-
-def link_sets(sets: list[np.ndarray], leader: int, percent: int, sides: np.ndarray | None = None) -> tuple[list[int], np.ndarray]:
-    """Component (as least position) of each set among the given ones, and the overlap of each with the leader.
-
-    With sides, only sets of different sides need to be compared.
+    must then occur often enough on the others, which are merged, and is looked
+    up in the long ones by binary search.
     """
+    if len(lists) < needed:
+        return np.zeros(0, int), np.zeros(0, int)
+    lists = sorted(lists, key=len, reverse=True)
+    aside = min(needed - 1, int(needed / (0.01 * math.log2(len(lists[0]) + 1) + 1)))
+    docs, counts = merged_counts(lists[aside:])
+    docs, counts = docs[counts >= needed - aside], counts[counts >= needed - aside]
+    for k, entries in enumerate(lists[:aside]):
+        if not len(docs):
+            break
+        at = np.minimum(entries.searchsorted(docs), len(entries) - 1)
+        counts = counts + (entries[at] == docs)
+        able = counts + aside - k - 1 >= needed
+        docs, counts = docs[able], counts[able]
+    return docs, counts
+
+
+def link_sets(sets: list[np.ndarray], leader: int, percent: int) -> tuple[list[int], np.ndarray]:
+    """Component (as least position) of each set among the given ones, and the overlap of each with the leader."""
     parent = list(range(len(sets)))
 
     def root(i: int) -> int:
@@ -219,14 +219,17 @@ def link_sets(sets: list[np.ndarray], leader: int, percent: int, sides: np.ndarr
         starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
         ends = np.append(starts[1:], len(every))
         several = ends - starts > 1
-        lists = {s: owner[a:b].tolist() for s, a, b in zip(every[starts][several].tolist(), starts[several].tolist(), ends[several].tolist(), strict=True)}
+        shared, starts, ends = every[starts][several], starts[several], ends[several]
         for i in rest:
             # two documents that are both skipped here are in the leader's component already
             if root(i) == root(leader):
                 continue
-            for j, common in divide_skip(sets[i], lists, math.ceil(percent * sizes[i] / 100)).items():
-                if j != i and (sides is None or sides[i] != sides[j]) and common >= overlap_needed(sizes[i], sizes[j], percent):
-                    join(i, j)
+            at = np.minimum(shared.searchsorted(sets[i]), len(shared) - 1) if len(shared) else np.zeros(0, int)
+            at = at[shared[at] == sets[i]] if len(at) else at
+            lists = [owner[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+            docs, counts = divide_skip(lists, math.ceil(percent * sizes[i] / 100))
+            for j in docs[(100 + percent) * counts >= percent * (sizes[i] + sizes[docs])].tolist():
+                join(i, j)
     return [root(i) for i in range(len(sets))], of_leader
 
 
@@ -234,7 +237,7 @@ def _by_group(batches: Batches) -> Iterator[list[tuple]]:
     """The rows of each (leader, part) of sorted batches, with the shingle set of each row's text."""
     key, rows = None, []
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("leader", "part", "parts", "node", "side")]
+        columns = [batch.column(c).to_pylist() for c in ("leader", "part", "parts", "node")]
         for *fields, text, shingles in zip(*columns, batch.column("text"), shingle_sets(batch.column("text")), strict=True):
             if (fields[0], fields[1]) != key:
                 if rows:
@@ -253,14 +256,13 @@ def _links(percent: int):
         out = []
         for rows in _by_group(batches):
             rows = list({r[3]: r for r in rows}.values())
-            nodes, sets = [r[3] for r in rows], [r[6] for r in rows]
+            nodes, sets = [r[3] for r in rows], [r[5] for r in rows]
             leader = nodes.index(rows[0][0]) if rows[0][0] in nodes else 0
-            sides = np.array([r[4] for r in rows]) if rows[0][4] is not None else None
-            roots, common = link_sets(sets, leader, percent, sides)
+            roots, common = link_sets(sets, leader, percent)
             out += [(nodes[i], nodes[r], None, None, None, None) for i, r in enumerate(roots) if i != r]
-            if rows[0][2] > 1 and sides is None:
+            if rows[0][2] > 1:
                 union = [len(s) + len(sets[leader]) - c for s, c in zip(sets, common.tolist(), strict=True)]
-                out += [(None, n, rows[0][0], 1 - c / u, len(s), r[5].as_py())
+                out += [(None, n, rows[0][0], 1 - c / u, len(s), r[4].as_py())
                         for n, s, c, u, r in zip(nodes, sets, common.tolist(), union, rows, strict=True)]
             if len(out) > 5000:
                 yield _link_batch(out)
@@ -294,7 +296,7 @@ def _across_parts(wide: DataFrame, percent: int, part_shingles: int) -> DataFram
     # with one side only, all its documents are compared with each other
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1))).where("sides = 1 or other != side")
     return met.select("leader", (F.least("side", "other") * F.col("sides") + F.greatest("side", "other")).alias("part"),
-                      F.lit(1).alias("parts"), F.col("v").alias("node"), F.lit(None).cast("long").alias("side"), "text")
+                      F.lit(1).alias("parts"), F.col("v").alias("node"), "text")
 
 
 def jaccard_components(spark: SparkSession, documents: DataFrame, percent: int = SIMILAR_PERCENT,
@@ -329,8 +331,8 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, percent: int =
     members = members.join(groups, "leader")
     parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)) \
         .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts"))))
-    dealt = members.select("doc_id", "leader", F.explode(parts).alias("part"), "parts", "node", F.lit(None).cast("long").alias("side"))
-    routed = dealt.join(documents, "doc_id").select("leader", "part", "parts", "node", "side", "text")
+    dealt = members.select("doc_id", "leader", F.explode(parts).alias("part"), "parts", "node")
+    routed = dealt.join(documents, "doc_id").select("leader", "part", "parts", "node", "text")
 
     def compared(rows: DataFrame) -> DataFrame:
         return rows.repartition("leader", "part").sortWithinPartitions("leader", "part").mapInArrow(_links(percent), LINKS)
