@@ -8,7 +8,6 @@ served and no partial report visible.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +40,6 @@ from caisse.sources.sinks import read_quoted_csv, write_quoted_csv
 from caisse.sources.store import VersionedFolder, collection
 from caisse.sources.tables import customer_docs, read_table, sale_docs
 
-log = logging.getLogger(__name__)
 
 RAW_OUTPUTS = {"product-analysis": PRODUCT_REPORT, "city-analysis": CITY_REPORT_WITH_BUYERS,
                "customer-analysis": CUSTOMER_REPORT}
@@ -144,11 +142,15 @@ def _json_array_lines(docs: DataFrame) -> DataFrame:
 
 def export_json_arrays(docs: DataFrame, folder: VersionedFolder) -> str:
     """Write the documents as JSON-array text files, one array per file;
-    fail when no file was written or every file is empty."""
-    version = folder.replace(_json_array_lines(docs), "text")
+    fail when no file was written, every file is empty or documents are missing."""
+    # a limit on the records of a file would cut an array in two
+    version = folder.replace(_json_array_lines(docs), "text", maxRecordsPerFile=0)
     files = folder.files(version)
     if not files or all(size == 0 for _, size in files):
         raise RuntimeError(f"export to {version} produced no data")
+    exported = docs.sparkSession.read.text(version).where(~F.col("value").isin("]", "")).count()
+    if exported != docs.count():
+        raise RuntimeError(f"export to {version} holds {exported} documents, not all")
     return version
 
 
@@ -189,9 +191,9 @@ def run_raw_batch(sales: DataFrame, customers: DataFrame, root: str) -> DataFram
     as collection 'product_analysis'. Returns the written reports read back
     and stacked; any read or write error propagates."""
     spark = sales.sparkSession
-    reports = {"product-analysis": agg.product_report(sales, agg.RAW),
-               "city-analysis": agg.city_report(sales, customers, agg.RAW),
-               "customer-analysis": agg.customer_report(sales, agg.RAW)}
+    reports = {"product-analysis": agg.product_report(sales, agg.RAW).orderBy(F.desc_nulls_last("total_revenue")),
+               "city-analysis": agg.city_report(sales, customers, agg.RAW).orderBy(F.desc_nulls_last("city_revenue")),
+               "customer-analysis": agg.customer_report(sales, agg.RAW).orderBy(F.desc_nulls_last("customer_total"))}
     back = {}
     for name, report in reports.items():
         folder = VersionedFolder(spark, collection_job_folder(root, name))
@@ -260,11 +262,10 @@ def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
     for part in outputs[1:]:
         result = result.unionByName(part)
     rows = result.collect()
-    empty = [r["dataset"] for r in rows if r["rows"] == 0]
+    # seed customers that match no seed sale rightly give empty city reports
+    empty = [r["dataset"] for r in rows if r["rows"] == 0 and "city" not in r["dataset"]]
     if empty:
-        # An output can be legitimately empty (seed customers matching no
-        # seed sale give empty city reports); a missing output raised above.
-        log.warning("full refresh outputs without data rows: %s", empty)
+        raise RuntimeError(f"full refresh outputs without data rows: {empty}")
     return spark.createDataFrame([(r["dataset"], r["rows"]) for r in rows],
                                  "dataset string, rows bigint")
 

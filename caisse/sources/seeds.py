@@ -1,10 +1,13 @@
 """JSON seed files: each holds one JSON array of sale or customer documents.
 
-A body is parsed with Spark's variant type after dropping a leading
-byte-order mark. Parsing is JVM-side (``try_parse_json``); elements come out
-with ``posexplode`` and their top-level fields with ``explode`` over a
+A body is split into the texts of its elements after dropping a leading
+byte-order mark, and each element becomes a variant on its own where the whole
+body is too large for one. Parsing is JVM-side; elements come out with
+``posexplode`` and their top-level fields with ``explode`` over a
 ``map<string, variant>`` view of the element, so no Python touches a row.
 
+An object that repeats a field name is valid JSON; its last value counts.
+
 A JSON array cannot be split, so one body is parsed by one task; scale comes
 from having many seed files.
 """
@@ -23,9 +26,29 @@ def without_bom(body: Column | str = "body") -> Column:
     return F.regexp_replace(c, "^\ufeff", "")
 
 
+def only_value(text: Column) -> Column:
+    """The text of the one JSON value that ``text`` holds; null when it holds
+    none, several or anything after the value."""
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(F.size(inside) == 1, text)
+
+
+def keep_last_of_repeated_fields(frame: DataFrame) -> DataFrame:
+    """Let variants take objects that repeat a field name (a session setting)."""
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return frame
+
+
 def parsed(seeds: DataFrame) -> DataFrame:
-    """Add ``v``: the body as a variant (null when it is not valid JSON)."""
-    return seeds.withColumn("v", F.try_parse_json(without_bom()))
+    """Add ``json``, the body's text when it is valid JSON, and for arrays
+    ``elements``: each element's variant (``el``) and text (``raw``)."""
+    valid = keep_last_of_repeated_fields(seeds).withColumn("json", only_value(without_bom()))
+    is_array = F.col("json").rlike(r"^\s*\[")
+    texts = valid.withColumn("texts", F.when(is_array, F.from_json("json", "array<string>")))
+    # a body beyond the size limit of one variant has its elements parsed one by one
+    whole = F.try_variant_get(F.try_parse_json(F.when(is_array, F.col("json"))), "$", "array<variant>")
+    each = F.coalesce(whole, F.transform("texts", F.try_parse_json))
+    return texts.withColumn("elements", F.when(is_array, F.arrays_zip(each.alias("el"), F.col("texts").alias("raw")))).drop("texts")
 
 
 def variant_kind(v: Column) -> Column:
@@ -47,14 +70,12 @@ def body_problem(seeds: DataFrame) -> DataFrame:
     Reasons, first match wins: empty (only white space), not_json,
     not_array, empty_array (no object element). Adds ``reason``.
     """
-    p = parsed(seeds)
-    arr = F.try_variant_get("v", "$", "array<variant>")
-    objects = F.size(F.filter(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT")))
+    objects = F.size(F.filter("elements", lambda e: F.schema_of_variant(e["el"]).startswith("OBJECT")))
     reason = (F.when(without_bom().rlike(r"^\s*$"), F.lit("empty"))
-              .when(F.col("v").isNull(), F.lit("not_json"))
-              .when(arr.isNull(), F.lit("not_array"))
+              .when(F.col("json").isNull(), F.lit("not_json"))
+              .when(F.col("elements").isNull(), F.lit("not_array"))
               .when(objects == 0, F.lit("empty_array")))
-    return p.withColumn("reason", reason)
+    return parsed(seeds).withColumn("reason", reason)
 
 
 def array_elements(seeds: DataFrame) -> DataFrame:
@@ -64,13 +85,8 @@ def array_elements(seeds: DataFrame) -> DataFrame:
 
     Bodies that are empty, not JSON or not an array give no rows.
     """
-    arr = F.try_variant_get("v", "$", "array<variant>")
-    raw = F.coalesce(F.from_json(without_bom(), "array<string>"),
-                     F.transform(arr, lambda e: F.lit(None).cast("string")))
     return (parsed(seeds)
-            .select("file_name", F.posexplode(F.arrays_zip(arr.alias("el"), raw.alias("raw")))
-                    .alias("position", "item"))
-            .where(F.col("item.el").isNotNull())
+            .select("file_name", F.posexplode("elements").alias("position", "item"))
             .select("file_name", F.col("position").cast("bigint").alias("position"),
                     F.col("item.el").alias("el"), F.col("item.raw").alias("raw")))
 

@@ -23,6 +23,7 @@ def data_root() -> str:
 def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[4]")
                .appName("caisse-tests")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
