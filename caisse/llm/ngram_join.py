@@ -209,12 +209,14 @@ def link_sets(sets: list[np.ndarray], leader: int, percent: int) -> tuple[list[i
     sizes = np.array([len(s) for s in sets])
     every = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    of_leader = np.bincount(owner[np.isin(every, sets[leader])], minlength=len(sets))
+    at = np.minimum(sets[leader].searchsorted(every), len(sets[leader]) - 1)
+    of_leader = np.bincount(owner[sets[leader][at] == every], minlength=len(sets))
     for i in np.flatnonzero((100 + percent) * of_leader >= percent * (sizes + sizes[leader])).tolist():
         join(i, leader)
     rest = [i for i in range(len(sets)) if root(i) != root(leader)]
     if rest and len(sets) > 2:
-        order = np.lexsort((owner, every))
+        # the sets are sorted runs, which a stable sort merges with their owners in order
+        order = np.argsort(every, kind="stable")
         every, owner = every[order], owner[order]
         starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
         ends = np.append(starts[1:], len(every))
