@@ -42,9 +42,9 @@ def containment(a: Column, b: Column) -> Column:
     return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 
-def merged_sketch(sketches: Column) -> Column:
-    """Aggregate: the fingerprint of all texts of a group together."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(sketches))))
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of two texts together."""
+    return F.sort_array(F.array_union(a, b))
 
 
 def as_text(sketch: Column) -> Column:

@@ -174,7 +174,9 @@ def test_fingerprints_estimate_likeness(spark):
     frame = documents(spark, [half + " " + half.replace("w", "v"), half, None, "a b", "a b"])
     sketch = {r.doc_id: r.sketch for r in fingerprints.shingle_sketch(frame, "text", "sketch").collect()}
     pair = spark.createDataFrame([(sketch[1], sketch[0])], "a array<long>, b array<long>")
-    like, inside = pair.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.containment(F.col("a"), F.col("b"))).first()
+    a, b = F.col("a"), F.col("b")
+    like, inside, both = pair.select(fingerprints.likeness(a, b), fingerprints.containment(a, b), fingerprints.merged(a, b)).first()
+    assert both == sketch[0]
     assert like == pytest.approx(0.5, abs=0.08) and inside == 1.0
     assert sketch[2] == [] and sketch[3] == sketch[4] != []
 
