@@ -1,30 +1 @@
 """Column-level helpers built from Spark's built-in functions."""
-
-from caisse.functions.numbers import (
-    euro_text,
-    fixed_decimals,
-    iso_timestamp,
-    parse_double,
-    parse_int,
-    plain_number_text,
-    round_half_even,
-    strip_noise,
-    truncate_to_int,
-    truncate_to_long,
-)
-from caisse.functions.text import contains_ignore_case, split_trim
-
-__all__ = [
-    "contains_ignore_case",
-    "split_trim",
-    "euro_text",
-    "fixed_decimals",
-    "iso_timestamp",
-    "parse_double",
-    "parse_int",
-    "plain_number_text",
-    "round_half_even",
-    "strip_noise",
-    "truncate_to_int",
-    "truncate_to_long",
-]
