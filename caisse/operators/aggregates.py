@@ -81,26 +81,35 @@ def spend_by_customer_id(sales: DataFrame, profile: str = RAW, *extra_keys: str)
             .agg(_row_count(profile).alias("_n"), F.sum("_amount").alias("_amt")))
 
 
+def totals_by_city(per_customer: DataFrame, customers: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Unrounded totals per customer city from per-customer ones (``_n``, ``_amt``).
+
+    Customers are folded to (id, city, copies) first, so a buyer appears once
+    in each of their cities: counting rows counts distinct buyers, and the many
+    customers without an id meet the null customer_id as one row per city. A
+    sale matching k customer documents counts k times, as the row-level join
+    would. Output: city, total_transactions, city_revenue, unique_customers.
+    """
+    folded = customers.groupBy("id", "city").agg(F.count(F.lit(1)).alias("_copies"))
+    joined = join_to_customers(per_customer, folded, "city", "_copies", null_safe=null_safe)
+    return joined.groupBy("city").agg(
+        F.sum(F.col("_n") * F.col("_copies")).cast("bigint").alias("total_transactions"),
+        F.sum(F.col("_amt") * F.col("_copies")).alias("city_revenue"),
+        F.count("customer_id").alias("unique_customers"))
+
+
 def city_report(sales: DataFrame, customers: DataFrame, profile: str = RAW) -> DataFrame:
     """Per customer city: joined rows, revenue and (raw only) distinct buyers.
 
-    Sales are pre-aggregated per customer_id, then joined to the customers'
-    (id, city); a sale matching k customer documents counts k times, as the
-    row-level join would. Output: city, total_transactions, city_revenue
-    [, unique_customers].
+    Sales are folded per customer_id before they meet the customers.
+    Output: city, total_transactions, city_revenue [, unique_customers].
     """
     _check(profile)
-    per_customer = spend_by_customer_id(sales, profile)
-    joined = join_to_customers(per_customer, customers, "city", null_safe=(profile == LIVE))
-    aggs = [F.sum("_n").cast("bigint").alias("total_transactions"),
-            F.sum("_amt").alias("city_revenue")]
-    if profile == RAW:
-        aggs.append(F.count_distinct("customer_id").alias("unique_customers"))
-    out = joined.groupBy("city").agg(*aggs)
+    out = totals_by_city(spend_by_customer_id(sales, profile), customers, null_safe=(profile == LIVE))
     if profile == LIVE:
         out = out.withColumn("city_revenue",
                              round_half_even(F.coalesce("city_revenue", F.lit(0.0))))
-    return out
+    return out if profile == RAW else out.drop("unique_customers")
 
 
 def city_product_report(sales: DataFrame, customers: DataFrame) -> DataFrame:

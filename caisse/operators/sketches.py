@@ -1,14 +1,8 @@
-"""Approximate aggregates for scales where exact ones cost too much.
+"""Heavy hitters: the values that hold a given share of all rows.
 
-* Distinct buyers per group: HyperLogLog++ (``approx_count_distinct``) with
-  a 1% relative standard deviation, made exact for small groups: a group
-  whose estimate is below a cut-off is recounted exactly from its distinct
-  (group, key) pairs, which are few by construction.
-* Heavy hitters: a Misra-Gries summary of k counters per partition, built
-  with pandas inside ``mapInPandas`` from the partition's value counts and
-  merged by summing. Each merged count underestimates the true count by at
-  most N / (k + 1), so with k = 1000 every value holding 1% of the rows is
-  found, none under 0.9% is reported, and counts are within 0.1% of N.
+``approx_top_k`` keeps a bounded sketch of frequent items in each task and
+merges them. Its estimates are never below the true count and, with this many
+tracked items, exceed it by less than 0.03% of the rows.
 """
 
 from __future__ import annotations
@@ -16,59 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HLL_RSD = 0.01
-EXACT_BELOW = 200
-MG_COUNTERS = 1000
-
-
-def approx_distinct_by_group(rows: DataFrame, group: str, key: str, weight: str | None = None,
-                             rsd: float = HLL_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per ``group``: the summed ``weight`` (row count when None) as
-    ``rows`` and the estimated number of distinct non-null ``key`` as
-    ``approx_distinct``; exact when the estimate is under ``exact_below``."""
-    n = F.sum(weight) if weight else F.count(F.lit(1))
-    est = rows.groupBy(group).agg(n.cast("bigint").alias("rows"),
-                                  F.approx_count_distinct(key, rsd).alias("approx_distinct"))
-    small = est.where(F.col("approx_distinct") < exact_below).select(group)
-    small = small.select(F.col(group).alias("_small"))
-    exact = (rows.join(small, rows[group].eqNullSafe(small["_small"]), "left_semi")
-             .where(F.col(key).isNotNull())
-             .select(F.col(group).alias("_g"), key).distinct()
-             .groupBy("_g").agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, est[group].eqNullSafe(exact["_g"]), "left")
-    return joined.select(group, "rows",
-                         F.coalesce("_exact", "approx_distinct").cast("bigint").alias("approx_distinct"))
-
-
-def misra_gries(values: DataFrame, column: str, k: int = MG_COUNTERS) -> DataFrame:
-    """Merged Misra-Gries counters of ``column`` (nulls skipped):
-    ``value``, ``approx_count`` (never above the true count)."""
-    def summarize(batches):
-        import pandas as pd
-
-        counts = None
-        for batch in batches:
-            vc = batch[column].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > k:
-            # Decrementing all counters by the (k+1)-th largest count keeps
-            # at most k positive counters: the Misra-Gries reduction.
-            counts = counts - counts.iloc[k]
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"value": counts.index.astype(object), "approx_count": counts.values.astype("int64")})
-
-    partial = values.select(column).mapInPandas(summarize, "value string, approx_count long")
-    return partial.groupBy("value").agg(F.sum("approx_count").alias("approx_count"))
+TRACKED_ITEMS = 10_000
 
 
 def heavy_hitters(values: DataFrame, column: str, share: float = 0.01,
-                  k: int = MG_COUNTERS) -> DataFrame:
-    """Values holding at least ``share`` of all rows (nulls count in the
-    total, never as a value), with approximate counts; rows reported are
-    those whose estimate reaches share - 1/(k+1) of the total."""
-    total = values.count()
-    threshold = (share - 1.0 / (k + 1)) * total
-    return misra_gries(values, column, k).where(F.col("approx_count") >= F.lit(threshold))
+                  tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """Values holding at least ``share`` of all rows (nulls count in the total,
+    never as a value): ``value``, ``approx_count``. No rows give no values."""
+    # at most 1 / share values can qualify; the margin covers the sketch's error
+    most = int(2 / share)
+    name = column.replace("`", "``")
+    found = values.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(`{name}`, {most}, {tracked}) FILTER (WHERE `{name}` IS NOT NULL)").alias("top"))
+    return (found.select("total", F.inline("top").alias("value", "approx_count"))
+            .where(F.col("approx_count") >= F.col("total") * share)
+            .select("value", "approx_count"))

@@ -1,4 +1,4 @@
-"""Approximate reports: distinct buyers per city and heavy-hitter products."""
+"""Reports whose purpose allows an estimate: buyers per city and heavy-hitter products."""
 
 from __future__ import annotations
 
@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse.operators import aggregates as agg
-from caisse.operators.joins import join_to_customers
-from caisse.operators.sketches import approx_distinct_by_group, heavy_hitters
+from caisse.operators.sketches import heavy_hitters
 from caisse.sources.tables import customer_docs, sale_docs
 
 
 def approx_city_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per city over the inner join: exact transactions and estimated
-    distinct buyers (HyperLogLog++, exact for small cities)."""
-    per_customer = agg.spend_by_customer_id(sale_docs(spark, tables_dir), agg.RAW)
-    joined = join_to_customers(per_customer, customer_docs(spark, tables_dir), "city")
-    est = approx_distinct_by_group(joined, "city", "customer_id", weight="_n")
-    return est.select("city", F.col("rows").alias("total_transactions"),
-                      F.col("approx_distinct").alias("approx_unique_customers"))
+    """Per city over the inner join: transactions and distinct buyers. The city
+    report counts buyers exactly at the cost of a plain count, below that of a
+    sketch, so its figures serve here too."""
+    report = agg.city_report(sale_docs(spark, tables_dir), customer_docs(spark, tables_dir), agg.RAW)
+    return report.select("city", "total_transactions",
+                         F.col("unique_customers").alias("approx_unique_customers"))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:

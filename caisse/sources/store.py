@@ -9,14 +9,16 @@ whole job has committed, so a failed or running write is never read.
 * append:  add an ``append`` version; readers see the last base plus every
            later append.
 
-Nothing is ever deleted: earlier versions stay on disk (an operator may
-expire them) and a failed replace leaves the previous contents served.
+Earlier versions stay on disk and a failed replace leaves the previous contents
+served. A long run may remove old versions that it wrote itself.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +30,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: set[str] = set()
 
     # -- file system -------------------------------------------------------
     def _fs_path(self, p: str):
@@ -41,22 +44,24 @@ class VersionedFolder:
 
     def versions(self) -> list[str]:
         """Committed versions, oldest first."""
+        return [n for n in self._names() if self._committed(n)]
+
+    def _names(self) -> list[str]:
         fs, jpath = self._fs_path(self.path)
         if not fs.exists(jpath):
             return []
-        names = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
-                       if st.isDirectory() and st.getPath().getName().startswith("v"))
-        return [n for n in names if self._committed(n)]
+        return sorted(st.getPath().getName() for st in fs.listStatus(jpath)
+                      if st.isDirectory() and st.getPath().getName().startswith("v"))
 
     def current_paths(self) -> list[str]:
         """The last base version and the appends after it."""
         live: list[str] = []
-        for name in self.versions():
-            if name.endswith(BASE):
-                live = [name]
-            elif name.endswith(APPEND):
-                live.append(name)
-        return [f"{self.path}/{n}" for n in live]
+        for name in reversed(self._names()):
+            if self._committed(name):
+                live.append(f"{self.path}/{name}")
+                if name.endswith(BASE):
+                    break
+        return live[::-1]
 
     def files(self, version_path: str) -> list[tuple[str, int]]:
         """Data files (name, bytes) of one version, markers excluded."""
@@ -71,6 +76,7 @@ class VersionedFolder:
     def _write(self, df: DataFrame, kind: str, fmt: str, options: dict) -> str:
         target = self._new_version(kind)
         df.write.format(fmt).options(**options).mode("errorifexists").save(target)
+        self._written.add(target)
         return target
 
     def replace(self, df: DataFrame, fmt: str = "parquet", **options) -> str:
@@ -81,6 +87,13 @@ class VersionedFolder:
         """Add ``df`` to the current contents, in one commit."""
         return self._write(df, APPEND, fmt, options)
 
+    def remove_version(self, version_path: str) -> None:
+        """Remove a version that this object has written."""
+        if version_path in self._written:
+            fs, jpath = self._fs_path(version_path)
+            fs.delete(jpath, True)
+            self._written.remove(version_path)
+
     def create(self, schema: StructType) -> None:
         """Create the folder with empty contents unless it already has some."""
         if not self.versions():
@@ -105,3 +118,33 @@ class VersionedFolder:
 def collection(spark: SparkSession, root: str, name: str) -> VersionedFolder:
     """The stored collection ``name`` under ``root``."""
     return VersionedFolder(spark, f"{root.rstrip('/')}/collections/{name}")
+
+
+class ReportArea:
+    """Report folders under one root, published in sets.
+
+    A set is written to a new folder and becomes visible as a whole when that
+    folder is marked as committed; a failed set is never read. The current
+    contents of a report folder are those of the newest set that holds it, so
+    publishing replaces earlier output and leaves other reports as they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._sets = VersionedFolder(spark, f"{root.rstrip('/')}/reports")
+
+    @contextmanager
+    def new_set(self) -> Iterator[str]:
+        """The folder to write a set of report folders into; committed on leaving."""
+        target = self._sets._new_version(APPEND)
+        yield target
+        fs, marker = self._sets._fs_path(f"{target}/_SUCCESS")
+        fs.create(marker).close()
+
+    def current(self, folder: str) -> str | None:
+        """The path of a report folder's current contents; None without any."""
+        for name in reversed(self._sets._names()):
+            path = f"{self._sets.path}/{name}/{folder}"
+            fs, jpath = self._sets._fs_path(path)
+            if self._sets._committed(name) and fs.exists(jpath):
+                return path
+        return None

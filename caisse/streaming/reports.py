@@ -1,7 +1,7 @@
 """Structured Streaming versions of the live reports.
 
 Sales documents arrive as an append-only stream of files. Running totals
-live in Spark's checkpointed state store (one row per product or city), so
+live in Spark's checkpointed state store (one row per product or customer), so
 micro-batch boundaries never change the result and a restarted query
 resumes from its checkpoint without counting a document twice. Every
 refresh replaces the served results with a new committed version of the
@@ -15,14 +15,15 @@ the ``run_*`` helpers take any trigger, and the table-level functions use
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse.functions.numbers import round_half_even
+from caisse.operators.aggregates import spend_by_customer_id, totals_by_city
 from caisse.operators.amounts import line_total
-from caisse.operators.joins import fits_broadcast
 from caisse.plans.collection_reports import (
     CITY_REVENUE_LIVE_SQL,
     PRODUCT_REVENUE_LIVE_SQL,
@@ -35,6 +36,8 @@ from caisse.sources.store import VersionedFolder
 from caisse.sources.tables import customer_docs, read_table_stream
 
 REFRESH_EVERY = "30 seconds"
+# served versions of one run that are kept, for readers still at an older one
+KEPT_VERSIONS = 10
 
 
 @dataclass
@@ -71,19 +74,10 @@ def running_product_totals(sales: DataFrame) -> DataFrame:
                  F.sum("_amount").alias("total_revenue")))
 
 
-def running_city_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Unrounded running totals per customer city. Each sale pairs with
-    every customer whose id equals its customer_id, null with null (a
-    stream-static join), unmatched sales drop."""
-    c = customers.select(F.col("id").alias("_cid"), "city")
-    # A customers table within the broadcast limit is sent to every task
-    # once per micro-batch instead of being shuffled with it.
-    right = F.broadcast(c) if fits_broadcast(c) else c
-    joined = sales.join(right, sales["customer_id"].eqNullSafe(right["_cid"]), "inner")
-    return (joined.withColumn("_amount", line_total())
-            .groupBy("city")
-            .agg(F.count(F.lit(1)).alias("total_transactions"),
-                 F.sum("_amount").alias("city_revenue")))
+def running_customer_totals(sales: DataFrame) -> DataFrame:
+    """Unrounded running totals per customer id: a customer with a large share
+    of the sales is folded to one row a task before the shuffle."""
+    return spend_by_customer_id(sales)
 
 
 # ------------------------------------------------------------ served shapes
@@ -120,11 +114,16 @@ def summary_from_totals(totals: DataFrame, total_customers: int) -> DataFrame:
 
 # ------------------------------------------------------------------ runners
 
-def _publish(folder: VersionedFolder):
-    """foreachBatch sink: the complete current totals replace the served
-    contents as one committed version."""
+def _publish(folder: VersionedFolder, shape: Callable[[DataFrame], DataFrame] = lambda totals: totals):
+    """foreachBatch sink: the complete current totals, in their served
+    ``shape``, replace the served contents as one committed version. Of the
+    versions that this run has made, the last few stay for readers."""
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder.replace(batch)
+        made.append(folder.replace(shape(batch)))
+        while len(made) > KEPT_VERSIONS:
+            folder.remove_version(made.pop(0))
     return write
 
 
@@ -139,10 +138,14 @@ def run_product_totals(sales: DataFrame, served: VersionedFolder, checkpoint: st
 
 def run_city_totals(sales: DataFrame, customers: DataFrame, served: VersionedFolder,
                     checkpoint: str, trigger: Trigger = Trigger()):
-    """Start the per-city running aggregation; returns the query."""
-    writer = (running_city_totals(sales, customers).writeStream.outputMode("complete")
+    """Start the running aggregation per customer, served per city; returns
+    the query. A null customer_id pairs with customers whose id is null."""
+    def by_city(totals: DataFrame) -> DataFrame:
+        return totals_by_city(totals, customers, null_safe=True).drop("unique_customers")
+
+    writer = (running_customer_totals(sales).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_publish(served)))
+              .foreachBatch(_publish(served, by_city)))
     return trigger.apply(writer).start()
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from caisse.operators.sketches import approx_distinct_by_group, heavy_hitters, misra_gries
+from caisse.operators import aggregates as agg
+from caisse.operators.sketches import heavy_hitters
 
 
 def test_heavy_hitters_bounds(spark):
@@ -18,19 +19,22 @@ def test_heavy_hitters_bounds(spark):
     for v in values:
         if v is not None:
             exact[v] = exact.get(v, 0) + 1
-    got = {r["value"]: r["approx_count"] for r in heavy_hitters(df, "product", 0.01, k=100).collect()}
+    got = {r["value"]: r["approx_count"] for r in heavy_hitters(df, "product", 0.01).collect()}
     assert {v for v, c in exact.items() if c >= 0.01 * n} <= set(got)
-    assert all(exact[v] >= 0.01 * n - n / 101 for v in got)
-    assert all(0 <= exact[v] - got[v] <= n / 101 for v in got)
-    counters = misra_gries(df, "product", k=100).collect()
-    assert all(r["approx_count"] <= exact[r["value"]] for r in counters)
-
-
-def test_approx_distinct_small_groups_exact(spark):
-    rows = [("big", f"c{i}", 1) for i in range(5000)] + [("small", f"c{i % 37}", 2) for i in range(400)] \
-        + [(None, "z", 1), (None, None, 1)]
-    df = spark.createDataFrame(rows, "city string, customer_id string, n long")
-    got = {r["city"]: r for r in approx_distinct_by_group(df, "city", "customer_id", "n").collect()}
-    assert got["small"]["approx_distinct"] == 37 and got["small"]["rows"] == 800
-    assert got[None]["approx_distinct"] == 1
-    assert abs(got["big"]["approx_distinct"] - 5000) <= 0.05 * 5000
+    assert all(exact[v] >= 0.009 * n for v in got)
+    assert all(abs(exact[v] - got[v]) <= 0.001 * n for v in got)
+
+
+def test_heavy_hitters_of_nothing(spark):
+    assert heavy_hitters(spark.createDataFrame([], "product string"), "product").collect() == []
+    assert heavy_hitters(spark.createDataFrame([(None,)] * 3, "product string"), "product").collect() == []
+
+
+def test_buyers_of_repeated_customer_documents(spark):
+    sales = spark.createDataFrame([("s1", "a", 1, 2.0, "x"), ("s2", "a", 1, 3.0, "x"), ("s3", "a", 1, 5.0, "y"),
+                                   ("s4", "a", 1, 7.0, None)],
+                                  "id string, product string, quantity int, price double, customer_id string")
+    customers = spark.createDataFrame([("x", "Lyon"), ("x", "Lyon"), ("x", "Paris"), ("y", "Lyon"), (None, "Lyon")],
+                                      "id string, city string")
+    got = {r["city"]: tuple(r)[1:] for r in agg.city_report(sales, customers).collect()}
+    assert got == {"Lyon": (5, 15.0, 2), "Paris": (2, 5.0, 1)}
