@@ -25,8 +25,8 @@ from caisse.schemas import CITY_REPORT, CUSTOMER_REPORT, PRODUCT_REPORT
 from caisse.session import new_work_dir
 from caisse.sources import landed
 from caisse.sources.layout import validated_job_folder, validated_name
-from caisse.sources.sinks import read_plain_csv, write_plain_csv
-from caisse.sources.store import VersionedFolder, collection
+from caisse.sources.sinks import read_plain_csv, save_plain_csv
+from caisse.sources.store import ReportArea, collection
 from caisse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -207,36 +207,35 @@ def stack_clean_reports(product: DataFrame, city: DataFrame, top: DataFrame) ->
 
 
 def run_clean_batch(lines: DataFrame, out_root: str) -> DataFrame:
-    """Run the validated batch job on landed lines and store its reports.
+    """Run the validated batch job on landed lines and publish its reports.
 
-    Writes the validated job's folders of the output layout
-    (``<out_root>/pig-output/{product-analysis,city-revenue,top-customers}``)
-    as plain comma-separated text, each replacing the folder's earlier
-    contents in one commit, sorted by revenue. Returns the stored reports
+    The lines are parsed once: the valid rows are stored, and the counts and
+    all reports read them there. The three reports are published together as
+    plain comma-separated text in the validated job's folders of the output
+    layout (``pig-output/{product-analysis,city-revenue,top-customers}``),
+    sorted by revenue, in place of earlier ones. Returns the published reports
     read back and stacked.
     """
     spark = lines.sparkSession
-    sales = landed.landed_sales(lines)
-    customers = landed.landed_customers(lines)
-    counts = valid_counts_of(sales, customers).first()
+    work = new_work_dir(spark, "valid-rows")
+    keep_valid_sales(landed.landed_sales(lines)).write.parquet(f"{work}/sales")
+    keep_valid_customers(landed.landed_customers(lines)).write.parquet(f"{work}/customers")
+    sales, customers = spark.read.parquet(f"{work}/sales"), spark.read.parquet(f"{work}/customers")
     log.info("valid sales with an id: %s; valid customers: %s",
-             counts["valid_sales"], counts["valid_customers"])
-    good_sales, good_customers = keep_valid_sales(sales), keep_valid_customers(customers)
+             sales.where(F.col("id").isNotNull()).count(), customers.count())
     reports = {
-        "product-analysis": agg.product_report(good_sales, agg.CLEAN)
+        "product-analysis": agg.product_report(sales, agg.CLEAN)
         .orderBy(*revenue_order("total_revenue", "product")),
-        "city-analysis": agg.city_report(good_sales, good_customers, agg.CLEAN)
+        "city-analysis": agg.city_report(sales, customers, agg.CLEAN)
         .orderBy(*revenue_order("city_revenue", "city")),
-        "customer-analysis": top_customers_of(good_sales).orderBy("rank")
+        "customer-analysis": top_customers_of(sales).orderBy("rank")
         .select("customer_id", "purchase_count", "customer_total"),
     }
-    stored = {}
-    for name, report in reports.items():
-        folder = VersionedFolder(spark, validated_job_folder(out_root, name))
-        write_plain_csv(report, folder)
-        stored[name] = read_plain_csv(spark, folder.current_paths(), CLEAN_OUTPUTS[name])
-    return stack_clean_reports(stored["product-analysis"], stored["city-analysis"],
-                               stored["customer-analysis"])
+    with ReportArea(spark, out_root).new_set() as target:
+        for name, report in reports.items():
+            save_plain_csv(report, f"{target}/{validated_job_folder(name)}")
+    return stack_clean_reports(*[
+        read_plain_csv(spark, f"{target}/{validated_job_folder(name)}", CLEAN_OUTPUTS[name]) for name in reports])
 
 
 def clean_batch_reports(spark: SparkSession, tables_dir: str,

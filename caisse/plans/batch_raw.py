@@ -1,7 +1,7 @@
 """The collection batch job (the ``raw`` profile), staging, exports and the
 full refresh that chains loading, staging and both batch jobs.
 
-Every write goes to a new committed version of its folder (see
+Every write becomes visible only when it is complete (see
 :mod:`caisse.sources.store`): a failed job leaves the previous outputs
 served and no partial report visible.
 """
@@ -36,8 +36,8 @@ from caisse.sources.layout import (
     validated_job_folder,
     validated_name,
 )
-from caisse.sources.sinks import read_quoted_csv, write_quoted_csv
-from caisse.sources.store import VersionedFolder, collection
+from caisse.sources.sinks import read_quoted_csv, save_quoted_csv, write_quoted_csv
+from caisse.sources.store import ReportArea, VersionedFolder, collection
 from caisse.sources.tables import customer_docs, read_table, sale_docs
 
 
@@ -55,9 +55,10 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str,
                          out_root: str | None = None) -> DataFrame:
     """Write the raw product report as header CSV and read it back."""
     root = out_root or new_work_dir(spark, "report-csv")
-    folder = VersionedFolder(spark, collection_job_folder(root, "product-analysis"))
-    write_quoted_csv(agg.product_report(sale_docs(spark, tables_dir), agg.RAW), folder)
-    return read_quoted_csv(spark, folder.current_paths(), PRODUCT_REPORT)
+    with ReportArea(spark, root).new_set() as target:
+        path = f"{target}/{collection_job_folder('product-analysis')}"
+        save_quoted_csv(agg.product_report(sale_docs(spark, tables_dir), agg.RAW), path)
+    return read_quoted_csv(spark, path, PRODUCT_REPORT)
 
 
 def store_report_collection(spark: SparkSession, tables_dir: str,
@@ -186,22 +187,26 @@ def stack_raw_reports(product: DataFrame, city: DataFrame, customer: DataFrame)
 
 
 def run_raw_batch(sales: DataFrame, customers: DataFrame, root: str) -> DataFrame:
-    """Run the collection batch job: three unvalidated reports written as
-    header CSV under ``<root>/spark-output/`` and the product report stored
-    as collection 'product_analysis'. Returns the written reports read back
-    and stacked; any read or write error propagates."""
+    """Run the collection batch job: three unvalidated reports, each by
+    revenue, published together as header CSV in the ``spark-output`` folders,
+    and the product report stored as collection 'product_analysis'. Sales are
+    read once for products and once for customers; the city report is built
+    from the customer report. Any read or write error leaves the earlier
+    reports in place and propagates. Returns the published reports stacked."""
     spark = sales.sparkSession
-    reports = {"product-analysis": agg.product_report(sales, agg.RAW).orderBy(F.desc_nulls_last("total_revenue")),
-               "city-analysis": agg.city_report(sales, customers, agg.RAW).orderBy(F.desc_nulls_last("city_revenue")),
-               "customer-analysis": agg.customer_report(sales, agg.RAW).orderBy(F.desc_nulls_last("customer_total"))}
-    back = {}
-    for name, report in reports.items():
-        folder = VersionedFolder(spark, collection_job_folder(root, name))
-        write_quoted_csv(report, folder)
-        back[name] = read_quoted_csv(spark, folder.current_paths(), RAW_OUTPUTS[name])
-    collection(spark, root, "product_analysis").replace(back["product-analysis"])
-    return stack_raw_reports(back["product-analysis"], back["city-analysis"],
-                             back["customer-analysis"])
+    with ReportArea(spark, root).new_set() as target:
+        def stored(name: str, report: DataFrame, revenue: str) -> DataFrame:
+            path = f"{target}/{collection_job_folder(name)}"
+            save_quoted_csv(report.orderBy(F.desc_nulls_last(revenue)), path)
+            return read_quoted_csv(spark, path, RAW_OUTPUTS[name])
+
+        product = stored("product-analysis", agg.product_report(sales, agg.RAW), "total_revenue")
+        customer = stored("customer-analysis", agg.customer_report(sales, agg.RAW), "customer_total")
+        spend = customer.select("customer_id", F.col("purchase_count").alias("_n"),
+                                F.col("customer_total").alias("_amt"))
+        city = stored("city-analysis", agg.totals_by_city(spend, customers), "city_revenue")
+    collection(spark, root, "product_analysis").replace(product)
+    return stack_raw_reports(product, city, customer)
 
 
 def raw_batch_reports(spark: SparkSession, tables_dir: str,
@@ -239,11 +244,11 @@ def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
     def count_of(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))
 
-    def committed(path: str) -> list[str]:
-        paths = VersionedFolder(spark, path).current_paths()
-        if not paths:
-            raise RuntimeError(f"full refresh output {path} is missing")
-        return paths
+    def committed(folder: str) -> str:
+        path = ReportArea(spark, root).current(folder)
+        if not path:
+            raise RuntimeError(f"full refresh output {folder} is missing")
+        return path
 
     outputs = [
         count_of("sales", sales_docs), count_of("customers", customers_docs),
@@ -252,10 +257,10 @@ def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
                  read_quoted_csv(spark, staged["customers"].current_paths(), CUSTOMERS)),
     ]
     for name in REPORT_FOLDERS:
-        lines = spark.read.option("lineSep", "\n").text(committed(validated_job_folder(root, name)))
+        lines = spark.read.option("lineSep", "\n").text(committed(validated_job_folder(name)))
         outputs.append(count_of(f"pig/{validated_name(name)}", lines))
     for name, schema in RAW_OUTPUTS.items():
-        path = committed(collection_job_folder(root, name))
+        path = committed(collection_job_folder(name))
         outputs.append(count_of(f"spark/{name}", read_quoted_csv(spark, path, schema)))
     outputs.append(count_of("product_analysis", collection(spark, root, "product_analysis").read()))
     result = outputs[0]

@@ -9,8 +9,8 @@ Two CSV dialects are written:
 * ``plain`` (the validated batch job): no header, no quoting, fields joined
   by commas exactly as they are; null is an empty field.
 
-Every write replaces the target folder's contents through a new committed
-version (see :mod:`caisse.sources.store`).
+Collections and staged files are replaced through a new committed version,
+reports are published in sets (see :mod:`caisse.sources.store`).
 """
 
 from __future__ import annotations
@@ -50,6 +50,24 @@ QUOTED_CSV_READ = {
 }
 
 
+def save_quoted_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as header CSV with quoting into a new folder."""
+    df.write.options(**QUOTED_CSV).csv(path)
+
+
+def save_plain_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headerless, unquoted comma-separated lines into a new
+    folder, its files named part-r-00000 and so on, as readers expect them."""
+    plain_line(df).write.text(path)
+    jvm = df.sparkSession._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    names = sorted(f.getPath().getName() for f in fs.listStatus(folder))
+    for number, name in enumerate(n for n in names if n.startswith("part-")):
+        fs.rename(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}"),
+                  jvm.org.apache.hadoop.fs.Path(f"{path}/part-r-{number:05d}"))
+
+
 def write_quoted_csv(df: DataFrame, folder: VersionedFolder) -> str:
     """Write ``df`` as header CSV with quoting; returns the version path."""
     return folder.replace(df, "csv", **QUOTED_CSV)
@@ -66,11 +84,6 @@ def plain_line(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *fields).alias("value"))
 
 
-def write_plain_csv(df: DataFrame, folder: VersionedFolder) -> str:
-    """Write ``df`` as headerless, unquoted comma-separated lines."""
-    return folder.replace(plain_line(df), "text")
-
-
 def read_plain_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read headerless unquoted lines back by position into ``schema``."""
     lines = spark.read.option("lineSep", "\n").text(path)

@@ -3,12 +3,12 @@ returned rows, loaded documents get unique ids."""
 
 from __future__ import annotations
 
-import os
-
+import pytest
 from pyspark.sql import functions as F
 
-from caisse.plans import batch_clean, batch_raw
-from caisse.sources.store import VersionedFolder, collection
+from caisse.plans import batch_clean, batch_raw, serving
+from caisse.sources import stored
+from caisse.sources.store import ReportArea, collection
 from tests.conftest import as_multiset
 
 
@@ -29,8 +29,7 @@ def test_clean_batch_files_hold_returned_rows(spark, sf001, tmp_path):
     root = str(tmp_path / "clean")
     stacked = batch_clean.clean_batch_reports(spark, sf001, root)
     for name in ("product-analysis", "city-revenue", "top-customers"):
-        folder = VersionedFolder(spark, os.path.join(root, "pig-output", name))
-        lines = spark.read.option("lineSep", "\n").text(folder.current_paths())
+        lines = spark.read.option("lineSep", "\n").text(ReportArea(spark, root).current(f"pig-output/{name}"))
         assert lines.count() == stacked.where(F.col("report") == name).count()
         assert lines.where(F.col("value").startswith("product,")).count() == 0
     direct = batch_clean.product_revenue_clean(spark, sf001)
@@ -42,8 +41,35 @@ def test_clean_batch_files_hold_returned_rows(spark, sf001, tmp_path):
 def test_raw_batch_outputs_have_headers(spark, sf001, tmp_path):
     root = str(tmp_path / "raw")
     batch_raw.raw_batch_reports(spark, sf001, root)
-    folder = VersionedFolder(spark, os.path.join(root, "spark-output", "city-analysis"))
-    text = spark.read.text(folder.current_paths()).collect()
+    text = spark.read.text(ReportArea(spark, root).current("spark-output/city-analysis")).collect()
     assert text[0]["value"] == "city,total_transactions,city_revenue,unique_customers"
     stored = collection(spark, root, "product_analysis").read()
     assert stored.count() == batch_raw.report_csv_roundtrip(spark, sf001, str(tmp_path / "p")).count()
+
+
+def test_reader_finds_both_jobs_reports(spark, sf001, tmp_path):
+    """The path patterns match what the jobs write; a second run replaces the first."""
+    root = str(tmp_path / "both")
+    for _ in range(2):
+        batch_clean.clean_batch_reports(spark, sf001, root)
+        batch_raw.raw_batch_reports(spark, sf001, root)
+    area = ReportArea(spark, root)
+    for job, pattern in (("spark-output", "*.csv"), ("pig-output", "part-r-00000")):
+        city = "city-analysis" if job == "spark-output" else "city-revenue"
+        files = stored.report_files(spark, area.current(f"{job}/product-analysis")).unionByName(
+            stored.report_files(spark, area.current(f"{job}/{city}")))
+        found = {r["report"]: r for r in serving.first_paths(files).collect()}
+        assert found["product-analysis"]["pattern"] == f"/{job}/product-analysis/{pattern}"
+        assert found["city-analysis"]["pattern"] == f"/{job}/{city}/{pattern}"
+
+
+def test_failed_set_leaves_earlier_reports(spark, tmp_path):
+    area = ReportArea(spark, str(tmp_path))
+    with area.new_set() as target:
+        spark.range(3).write.csv(f"{target}/spark-output/product-analysis")
+    before = area.current("spark-output/product-analysis")
+    with pytest.raises(RuntimeError), area.new_set() as target:
+        spark.range(5).write.csv(f"{target}/spark-output/product-analysis")
+        raise RuntimeError("made up for the test: the next report can't be written")
+    assert area.current("spark-output/product-analysis") == before
+    assert spark.read.csv(before).count() == 3
