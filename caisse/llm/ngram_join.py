@@ -24,6 +24,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -235,12 +236,23 @@ def link_sets(sets: list[np.ndarray], leader: int, percent: int) -> tuple[list[i
     return [root(i) for i in range(len(sets))], of_leader
 
 
+def _packed_texts(batches: Batches) -> Batches:
+    """Each text compressed on its own: texts are shuffled to their groups, most of the join's traffic."""
+    packer = zstandard.ZstdCompressor()
+    for batch in batches:
+        texts = (t.as_buffer() if t.is_valid else None for t in batch.column("text"))
+        packed = pa.array([None if t is None else packer.compress(t) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "text"])
+
+
 def _by_group(batches: Batches) -> Iterator[list[tuple]]:
     """The rows of each (leader, part) of sorted batches, with the shingle set of each row's text."""
     key, rows = None, []
+    unpacker = zstandard.ZstdDecompressor()
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("leader", "part", "parts", "node")]
-        for *fields, text, shingles in zip(*columns, batch.column("text"), shingle_sets(batch.column("text")), strict=True):
+        columns = [batch.column(c).to_pylist() for c in ("leader", "part", "parts", "node", "text")]
+        texts = pa.array([unpacker.decompress(t) for t in columns[-1]], pa.binary()).view(pa.string())
+        for *fields, text, shingles in zip(*columns, shingle_sets(texts), strict=True):
             if (fields[0], fields[1]) != key:
                 if rows:
                     yield rows
@@ -264,7 +276,7 @@ def _links(percent: int):
             out += [(nodes[i], nodes[r], None, None, None, None) for i, r in enumerate(roots) if i != r]
             if rows[0][2] > 1:
                 union = [len(s) + len(sets[leader]) - c for s, c in zip(sets, common.tolist(), strict=True)]
-                out += [(None, n, rows[0][0], 1 - c / u, len(s), r[4].as_py())
+                out += [(None, n, rows[0][0], 1 - c / u, len(s), r[4])
                         for n, s, c, u, r in zip(nodes, sets, common.tolist(), union, rows, strict=True)]
             if len(out) > 5000:
                 yield _link_batch(out)
@@ -273,11 +285,11 @@ def _links(percent: int):
     return run
 
 
-LINKS = "u long, v long, leader long, far double, n long, text string"
+LINKS = "u long, v long, leader long, far double, n long, text binary"
 
 
 def _link_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.string())
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.binary())
     columns = list(zip(*rows, strict=True)) or [()] * 6
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["u", "v", "leader", "far", "n", "text"])
 
@@ -334,7 +346,8 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, percent: int =
     parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)) \
         .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts"))))
     dealt = members.select("doc_id", "leader", F.explode(parts).alias("part"), "parts", "node")
-    routed = dealt.join(documents, "doc_id").select("leader", "part", "parts", "node", "text")
+    texts = documents.where("text is not null").mapInArrow(_packed_texts, "doc_id long, text binary")
+    routed = dealt.join(texts, "doc_id").select("leader", "part", "parts", "node", "text")
 
     def compared(rows: DataFrame) -> DataFrame:
         return rows.repartition("leader", "part").sortWithinPartitions("leader", "part").mapInArrow(_links(percent), LINKS)
