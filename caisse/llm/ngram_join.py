@@ -36,6 +36,8 @@ FREQUENT_SHARE = 1000
 COUNTED_SHINGLES = 4_000_000
 BUCKET_POSTINGS = 200_000
 HEAP_ENTRIES = 500
+# merging this many entries costs about as much as probing one list
+LONG_LIST = 1000
 PART_SHINGLES = 2_000_000
 SIZE_STEP = 1.01
 # k is the set's size over this
@@ -173,14 +175,15 @@ def merged_counts(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def divide_skip(lists: list[np.ndarray], needed: int) -> tuple[np.ndarray, np.ndarray]:
     """Documents that stand on at least `needed` of a query's sorted inverted lists, with their counts.
 
-    The longest lists, fewer than `needed` of them, are set aside: a document
+    The long lists, fewer than `needed` of them, are set aside: a document
     must then occur often enough on the others, which are merged, and is looked
     up in the long ones by binary search.
     """
     if len(lists) < needed:
         return np.zeros(0, int), np.zeros(0, int)
     lists = sorted(lists, key=len, reverse=True)
-    aside = min(needed - 1, int(needed / (0.01 * math.log2(len(lists[0]) + 1) + 1)))
+    long = sum(len(entries) > LONG_LIST for entries in lists)
+    aside = min(needed - 1, long, int(needed / (0.01 * math.log2(len(lists[0]) + 1) + 1)))
     docs, counts = merged_counts(lists[aside:])
     docs, counts = docs[counts >= needed - aside], counts[counts >= needed - aside]
     for k, entries in enumerate(lists[:aside]):
