@@ -8,11 +8,11 @@
    links with nothing. The others that hold a
    shingle form its group, named after their least node; the shingles of a group of
    copies name mostly the same node, so a document joins few groups.
-3. Inside a group every document is compared with the named node, which settles copies
-   at linear cost. The rest are queries of a T-occurrence search over the group's
+3. Inside a group every document is compared with its leader, the least node that can
+   link at all, which settles copies at linear cost. The rest are queries of a T-occurrence search over the group's
    inverted lists (DivideSkip): short lists are heap-merged, long ones binary-probed.
 4. A group too large for one task is cut into parts. Documents of different parts that
-   the named node does not settle are compared again, part by part.
+   the leader, which is in every part, does not settle are compared again, part by part.
 """
 
 from __future__ import annotations
@@ -274,7 +274,8 @@ def _links(percent: int):
         for rows in _by_group(batches):
             rows = list({r[3]: r for r in rows}.values())
             nodes, sets = [r[3] for r in rows], [r[5] for r in rows]
-            leader = nodes.index(rows[0][0]) if rows[0][0] in nodes else 0
+            # the least node of the whole group is in every part, so all parts measure from the same one
+            leader = nodes.index(min(nodes))
             roots, common = link_sets(sets, leader, percent)
             out += [(nodes[i], nodes[r], None, None, None, None) for i, r in enumerate(roots) if i != r]
             if rows[0][2] > 1:
@@ -342,11 +343,12 @@ def jaccard_components(spark: SparkSession, documents: DataFrame, percent: int =
 
     nodes = sets.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
     linkable = shared.groupBy("node").agg(F.sum("lists").alias("lists")).join(nodes.withColumnRenamed("set_id", "node"), "node") \
-        .where(F.col("lists") > F.floor(F.ceil(F.col("n") * percent / 100) / MORE_SHARED)).drop("lists")
+        .where(F.col("doc_id").isNotNull() & (F.col("lists") > F.floor(F.ceil(F.col("n") * percent / 100) / MORE_SHARED))).drop("lists")
     members = stored(spark, shared.select("node", "leader").distinct().join(linkable, "node"), "members")
-    groups = members.groupBy("leader").agg(F.count("*").alias("size"), F.ceil(F.sum("n") / part_shingles).alias("parts")).where("size > 1")
+    # the node that names a group need not be a member
+    groups = members.groupBy("leader").agg(F.min("node").alias("first"), F.count("*").alias("size"), F.ceil(F.sum("n") / part_shingles).alias("parts")).where("size > 1")
     members = members.join(groups, "leader")
-    parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)) \
+    parts = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)) \
         .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts"))))
     dealt = members.select("doc_id", "leader", F.explode(parts).alias("part"), "parts", "node")
     texts = documents.where("text is not null").mapInArrow(_packed_texts, "doc_id long, text binary")

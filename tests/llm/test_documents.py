@@ -62,6 +62,17 @@ def test_components_equal_all_pairs(spark, part_shingles):
     assert sorted(map(tuple, got.collect())) == components(texts)
 
 
+def test_copies_named_after_a_document_that_cannot_link(spark):
+    """The copies fill several parts; a long document of least set id quotes them."""
+    words = [f"w{i}" for i in range(100)]
+    copies = [" ".join([*words[:i], "edited", *words[i + 1:]]) for i in range(10, 50)]
+    ids = [ngram_join.set_id(s) for s in shingle_sets(pa.array(copies))]
+    quoting = (" ".join([*words, *[f"q{k}x{i}" for i in range(500)]]) for k in itertools.count())
+    texts = [*copies, next(t for t in quoting if ngram_join.set_id(next(shingle_sets(pa.array([t])))) < min(ids))]
+    got = ngram_join.jaccard_components(spark, documents(spark, texts), part_shingles=500)
+    assert sorted(map(tuple, got.collect())) == components(texts)
+
+
 def test_components_of_no_documents(spark):
     assert ngram_join.jaccard_components(spark, documents(spark, ["a"]).limit(0)).count() == 0
 
