@@ -1,8 +1,8 @@
 """License scans: ordered signature rules over whole texts, behind a keyword filter.
 
-Each rule is a regular expression with a keyword and a priority. Only texts
-that hold a licensing word are looked at, and only the rules whose keyword the
-text holds are run. A match that lies inside a longer one, or inside an equal
+Each rule is a regular expression with a keyword and a priority. One expression
+made of all rules tells which texts are looked at, and only the rules whose
+keyword the text holds are run. A match that lies inside a longer one, or inside an equal
 one of a rule listed earlier, is dropped: "GNU Lesser General Public License
 v2.1" is one detection, not four.
 
@@ -61,7 +61,8 @@ LICENSE_NAMES = (
     ("zlib", "zlib", r"zlib(?:/libpng)?\s+licen[sc]e"),
     ("unlicense", "unlicense", r"(?:the\s+)?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("psf-2", "python", r"(?:python\s+software\s+foundation|psf)\s+licen[sc]e"),
+    ("psf-2", "python", r"python\s+software\s+foundation\s+licen[sc]e"),
+    ("psf-2", "psf", r"psf\s+licen[sc]e"),
     ("php-3", "php", r"php\s+licen[sc]e"),
     ("ofl-1.1", "open", r"(?:sil\s+)?open\s+font\s+licen[sc]e"),
     ("odbl-1", "open", r"open\s+database\s+licen[sc]e"),
@@ -91,7 +92,6 @@ NOTICE_FORMS = (
     (r"licen[sc]e:\s*(?:the\s+)?%s", 0.9),
     (r"(?:subject\s+to|governed\s+by|under|see)\s+(?:the\s+)?%s\s+licen[sc]e", 0.8),
 )
-LICENSING_WORDS = r"(?i)licen[sc]|spdx|public\s+domain|\bcc[\s-]?(?:by|0)\b"
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 # letters and digits of ASCII and everything beyond ASCII
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -103,6 +103,12 @@ def signature_rules() -> list[tuple[int, str, str, float, str]]:
     return [(i, label, key, sure, rf"(?i)\b{regex}\b") for i, (label, key, sure, regex) in enumerate(rules)]
 
 
+def any_rule() -> str:
+    """A regular expression that matches every text in which some rule does."""
+    names = "|".join(name for _, _, name in LICENSE_NAMES)
+    return r"(?i)\b(?:" + "|".join(form % f"(?:{names})" for form, _ in NOTICE_FORMS) + r")\b"
+
+
 def _rule_array() -> Column:
     names = ("priority", "label", "key", "sure", "regex")
     return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule, strict=True)]) for rule in signature_rules()])
@@ -163,7 +169,7 @@ def scan_licenses(documents: DataFrame, phrases: tuple[tuple[str, str], ...] = P
     are all reported.
     """
     text = F.coalesce("text", F.lit(""))
-    licensing = F.when(text.rlike(LICENSING_WORDS) | text.rlike("(?i)" + "|".join(r"\P{Alnum}+".join(p.split()) for p, _ in phrases)), text).otherwise("")
+    licensing = F.when(text.rlike(any_rule()) | text.rlike("(?i)" + "|".join(r"\P{Alnum}+".join(p.split()) for p, _ in phrases)), text).otherwise("")
     keys = F.array(*[F.when(F.contains(F.lower("_text"), F.lit(key)), key) for key in sorted({key for _, key, _ in LICENSE_NAMES})])
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     found = documents.withColumns({"n_words": F.regexp_count(text, F.lit(WORD)).cast("long"), "_text": licensing}) \

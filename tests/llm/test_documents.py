@@ -180,6 +180,18 @@ def test_license_detections(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def license_names(spark, texts):
+    rows = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    return [[d.label for d in r.detections] for r in rows]
+
+
+def test_every_notice_form_is_scanned(spark):
+    """Also texts that do not say the word license."""
+    expected = {"Released under the GPLv3.": "gpl-3", "available under MIT": "mit", "distributed under Apache 2.0": "apache-2", "published under WTFPL": "wtfpl",
+                "SPDX-License-Identifier: MIT-0": "mit-0", "License: MPL 2.0": "mpl-2", "License: the PSF license": "psf-2", "governed by the BSD-2-clause license": "bsd-2-clause"}
+    assert license_names(spark, list(expected)) == [[label] for label in expected.values()]
+
+
 def test_fingerprints_estimate_likeness(spark):
     half = " ".join(f"w{i}" for i in range(4000))
     frame = documents(spark, [half + " " + half.replace("w", "v"), half, None, "a b", "a b"])
