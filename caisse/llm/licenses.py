@@ -2,7 +2,7 @@
 
 Each rule is a regular expression with a keyword and a priority. One expression
 made of all rules tells which texts are looked at, and only the rules whose
-keyword the text holds are run. A match that lies inside a longer one, or inside an equal
+notice form and keyword the text holds are run. A match that lies inside a longer one, or inside an equal
 one of a rule listed earlier, is dropped: "GNU Lesser General Public License
 v2.1" is one detection, not four.
 
@@ -12,6 +12,8 @@ words, and always count.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,14 @@ LICENSE_NAMES = (
     ("gpl", "general", r"(?:gnu\s+)?general\s+public\s+licen[sc]e"),
     ("gpl-2", "gpl", r"gpl[\s-]?v?2(?:\.0)?"),
     ("gpl-3", "gpl", r"gpl[\s-]?v?3(?:\.0)?"),
+    ("agpl", "agpl", r"agpl"),
+    ("lgpl", "lgpl", r"lgpl"),
+    ("gpl", "gpl", r"gpl"),
     ("gfdl", "documentation", r"(?:gnu\s+)?free\s+documentation\s+licen[sc]e"),
-    ("apache-2", "apache", r"apache(?:\s+software)?(?:\s+licen[sc]e)?,?[\s-]+(?:version\s+|v)?2(?:\.0)?"),
-    ("apache-1.1", "apache", r"apache(?:\s+software)?(?:\s+licen[sc]e)?,?[\s-]+(?:version\s+|v)?1\.1"),
+    ("apache-2", "apache", r"apache\s+(?:software\s+)?licen[sc]e,?(?:\s+|-)(?:version\s+|v\.?\s*)?2(?:\.0)?"),
+    ("apache-1.1", "apache", r"apache\s+(?:software\s+)?licen[sc]e,?(?:\s+|-)(?:version\s+|v\.?\s*)?1\.1"),
+    ("apache-2", "apache", r"apache(?:\s+software)?,?[\s-]+(?:version\s+|v)?2(?:\.0)?"),
+    ("apache-1.1", "apache", r"apache(?:\s+software)?,?[\s-]+(?:version\s+|v)?1\.1"),
     ("apache", "apache", r"apache\s+(?:software\s+)?licen[sc]e"),
     ("mit", "mit", r"(?:the\s+)?mit(?:[\s/-]x11)?\s+licen[sc]e"),
     ("mit-0", "mit-0", r"mit-0"),
@@ -85,33 +92,84 @@ LICENSE_NAMES = (
     ("cc-by", "creative", r"creative\s+commons\s+attribution"),
     ("public-domain", "domain", r"(?:in\s+|into\s+|to\s+)?the\s+public\s+domain"),
 )
-# how a text refers to a license, with the confidence that it is licensed so; %s is a name
+TERMS = r"the\s+terms\s+(?:and\s+conditions\s+)?of\s+(?:the\s+)?"
+# how a text refers to a license, with the confidence that it is licensed so; %(name)s is a name, and
+# %(full)s one that says "license", as forms need that would otherwise match any mention of MIT
 NOTICE_FORMS = (
-    (r"spdx-license-identifier:\s*%s", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|published|available|dedicated)\s+(?:under|to|in|into)\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?%s(?:\s+licen[sc]e)?", 0.95),
-    (r"licen[sc]e:\s*(?:the\s+)?%s", 0.9),
-    (r"(?:subject\s+to|governed\s+by|under|see)\s+(?:the\s+)?%s\s+licen[sc]e", 0.8),
+    (r"spdx-license-identifier:\s*%(name)s", 1.0),
+    (rf"(?:licen[sc]ed|released|distributed|published|available|dedicated)\s+(?:under|to|in|into)\s+(?:{TERMS}|terms\s+of\s+(?:the\s+)?|the\s+)?%(name)s(?:\s+licen[sc]e)?", 0.95),
+    (rf"licen[sc]e:\s*(?:{TERMS}|the\s+)?%(name)s", 0.9),
+    (rf"(?:subject\s+to|governed\s+by|under|see)\s+{TERMS}%(name)s(?:\s+licen[sc]e)?", 0.9),
+    (r"(?:subject\s+to|governed\s+by|under|see)\s+(?:the\s+)?%(full)s", 0.8),
+    # a title: alone on its line but for a date or a short name in brackets, or right before the copyright
+    (r"^[ \t*#/=]*(?:the\s+)?%(full)s(?:,?\s+(?:\d+\s+)?[a-z]+\s+\d{4})?(?=(?:[ \t]*\([^)\n]{1,40}\))?[ \t*#/=:]*(?:$|copyright\b))", 0.9),
+)
+PUBLISHED = r"\s+as\s+published\s+by\s+the\s+free\s+software\s+foundation[;,:]?\s+(?:either\s+)?version\s+"
+GRANTED = r"permission\s+is\s+hereby\s+granted,\s+free\s+of\s+charge"
+# label, keyword, confidence and expression of standard headers and of sentences that only one license has
+SENTENCES = (
+    # with what leads up to the name, so that the same notice without its version lies inside
+    *((f"{label}-{version}", word, 0.95, rf"(?:(?:(?:licen[sc]ed|released|distributed|published|available)\s+)?under\s+{TERMS})?(?:gnu\s+)?{word}\s+general\s+public\s+licen[sc]e{PUBLISHED}{version.replace('.', '[.]')}(?:\.0)?")
+      for label, word, versions in (("agpl", "affero", "3"), ("lgpl", "lesser", "2.1 3"), ("lgpl", "library", "2"), ("gpl", "gnu", "2 3")) for version in versions.split()),
+    ("apache-2", "apache", 0.95, r"apache\.org/licenses/license-2\.0"),
+    ("mit", "permission", 0.95, rf"{GRANTED},\s+to\s+any\s+person\s+obtaining\s+a\s+copy"),
+    ("boost-1", "permission", 0.95, rf"{GRANTED},\s+to\s+any\s+person\s+or\s+organization\s+obtaining\s+a\s+copy"),
+    ("mit", "permission", 0.8, GRANTED),
+    ("bsd-4-clause", "advertising", 0.95, r"all\s+advertising\s+materials\s+mentioning\s+features\s+or\s+use\s+of\s+this\s+software"),
+    ("bsd-3-clause", "neither", 0.9, r"neither\s+the\s+names?\s+of\s+[^.]{1,200}?\s+may\s+be\s+used\s+to\s+endorse\s+or\s+promote\s+products"),
+    ("bsd", "redistribution", 0.95, r"redistribution\s+and\s+use\s+in\s+source\s+and\s+binary\s+forms"),
+    ("0bsd", "permission", 0.95, r"permission\s+to\s+use,\s+copy,\s+modify,?\s+and(?:/or)?\s+distribute\s+this\s+software\s+for\s+any\s+purpose\s+with\s+or\s+without\s+fee\s+is\s+hereby\s+granted(?=\.)"),
+    ("isc", "permission", 0.95, r"permission\s+to\s+use,\s+copy,\s+modify,?\s+and(?:/or)?\s+distribute\s+this\s+software\s+for\s+any\s+purpose\s+with\s+or\s+without\s+fee\s+is\s+hereby\s+granted"),
+    ("zlib", "provided", 0.9, r"this\s+software\s+is\s+provided\s+\W?as-is\W?,\s+without\s+any\s+express\s+or\s+implied\s+warranty"),
+    ("unlicense", "unencumbered", 0.95, r"this\s+is\s+free\s+and\s+unencumbered\s+software\s+released\s+into\s+the\s+public\s+domain"),
 )
+# the first letters of all forms and sentences but titles: most words are passed over by them
+FIRST_LETTERS = "adglnprstu"
+# white space, and the comment marks that begin the lines of a source file's header
+GAP = r"\s[\s*#/%>-]*"
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 # letters and digits of ASCII and everything beyond ASCII
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
-def signature_rules() -> list[tuple[int, str, str, float, str]]:
-    """(priority, label, keyword, confidence, regular expression) of every name in every notice form."""
-    rules = [(label, key, sure, form % f"(?:{name})") for form, sure in NOTICE_FORMS for label, key, name in LICENSE_NAMES]
-    return [(i, label, key, sure, rf"(?i)\b{regex}\b") for i, (label, key, sure, regex) in enumerate(rules)]
+def _full(name: str) -> str:
+    """The name with the word license, which is added to names that can stand without it."""
+    return name if "licen" in name.replace(r"(?:\s+licen[sc]e)?", "") else rf"(?:{name})\s+licen[sc]e"
+
+
+def _in_form(form: str, names: list[str]) -> str:
+    return form.replace("%(name)s", f"(?:{'|'.join(names)})").replace("%(full)s", f"(?:{'|'.join(map(_full, names))})")
+
+
+def _expression(parts: list[str]) -> str:
+    """Matches where one of the parts does, from the start of a word or, for titles, of a line."""
+    titles = [part for part in parts if part.startswith("^")]
+    inner = [part for part in parts if part not in titles]
+    both = [*titles, *[rf"\b(?=[{FIRST_LETTERS}])(?:{'|'.join(inner)})"] * bool(inner)]
+    return rf"(?im)(?:{'|'.join(both)})\b".replace(r"\s+", GAP)
+
+
+def form_expressions() -> list[str]:
+    """For each notice form, and last for the sentences, what matches wherever one of its rules does."""
+    names = [name for _, _, name in LICENSE_NAMES]
+    return [*(_in_form(form, names) for form, _ in NOTICE_FORMS), "(?:" + "|".join(sentence for *_, sentence in SENTENCES) + ")"]
 
 
-def any_rule() -> str:
-    """A regular expression that matches every text in which some rule does."""
-    names = "|".join(name for _, _, name in LICENSE_NAMES)
-    return r"(?i)\b(?:" + "|".join(form % f"(?:{names})" for form, _ in NOTICE_FORMS) + r")\b"
+def signature_rules() -> list[tuple[int, int, str, str, float, str]]:
+    """(priority, form, label, keyword, confidence, regular expression) of every name in every notice form, and of every sentence."""
+    rules = [(k, label, key, sure, _in_form(form, [name])) for k, (form, sure) in enumerate(NOTICE_FORMS) for label, key, name in LICENSE_NAMES]
+    rules += [(len(NOTICE_FORMS), *sentence) for sentence in SENTENCES]
+    return [(i, *rule, _expression([regex])) for i, (*rule, regex) in enumerate(rules)]
 
 
-def _rule_array() -> Column:
+def _rules_of_forms(text: Column) -> Column:
+    """The rules, as an array, of each notice form that the text has with some name."""
     names = ("priority", "label", "key", "sure", "regex")
-    return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule, strict=True)]) for rule in signature_rules()])
+    found = []
+    for k, form in enumerate(form_expressions()):
+        rules = [(i, *rule) for i, own, *rule in signature_rules() if own == k]
+        found.append(F.when(text.rlike(_expression([form])), F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule, strict=True)]) for rule in rules])))
+    return F.flatten(F.array_compact(F.array(*found)))
 
 
 def _matches(text: Column, rule: Column) -> Column:
@@ -169,15 +227,14 @@ def scan_licenses(documents: DataFrame, phrases: tuple[tuple[str, str], ...] = P
     are all reported.
     """
     text = F.coalesce("text", F.lit(""))
-    licensing = F.when(text.rlike(any_rule()) | text.rlike("(?i)" + "|".join(r"\P{Alnum}+".join(p.split()) for p, _ in phrases)), text).otherwise("")
-    keys = F.array(*[F.when(F.contains(F.lower("_text"), F.lit(key)), key) for key in sorted({key for _, key, _ in LICENSE_NAMES})])
+    licensing = F.when(text.rlike(_expression(form_expressions())) | text.rlike("(?i)" + "|".join(r"\P{Alnum}+".join(p.split()) for p, _ in phrases)), text).otherwise("")
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     found = documents.withColumns({"n_words": F.regexp_count(text, F.lit(WORD)).cast("long"), "_text": licensing}) \
-        .withColumns({"_keys": F.when(F.col("_text") != "", F.array_compact(keys)).otherwise(F.array().cast("array<string>")),
-                      "_words": F.regexp_extract_all(F.translate("_text", capitals, capitals.lower()), F.lit(WORD), F.lit(0))})
-    spans = F.flatten(F.transform(F.filter(_rule_array(), lambda r: F.array_contains(F.col("_keys"), r["key"]) & F.regexp_like("_text", r["regex"])), lambda r: _matches(F.col("_text"), r)))
+        .withColumn("_words", F.regexp_extract_all(F.translate("_text", capitals, capitals.lower()), F.lit(WORD), F.lit(0)))
+    rules = F.filter(_rules_of_forms(F.col("_text")), lambda r: F.contains(F.lower("_text"), r["key"]) & F.regexp_like("_text", r["regex"]))
+    spans = F.flatten(F.transform(rules, lambda r: _matches(F.col("_text"), r)))
     hits = [_phrase_hits(F.col("_words"), phrase, label) for phrase, label in phrases]
-    return found.withColumns({"detections": _outermost(spans), "phrase_hits": F.concat(*hits)}).drop("_text", "_keys", "_words")
+    return found.withColumns({"detections": _outermost(spans), "phrase_hits": F.concat(*hits)}).drop("_text", "_words")
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,6 +192,20 @@ def test_every_notice_form_is_scanned(spark):
     assert license_names(spark, list(expected)) == [[label] for label in expected.values()]
 
 
+def test_standard_headers_titles_and_license_texts(spark):
+    expected = {
+        " * you can redistribute it and/or modify\n * it under the terms of the GNU General Public License": "gpl",
+        "# under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License": "gpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n License, v. 2.0.": "mpl-2",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
+        "MIT License\n\nCopyright (c) 2020": "mit", "# The MIT License (MIT)": "mit", "BSD 3-Clause License": "bsd-3-clause",
+        "     GNU GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n": "gpl-3", "Apache License\n  Version 2.0, January 2004": "apache-2",
+        "subject to the Apache License, Version 2.0": "apache-2"}
+    found = license_names(spark, [*expected, "we compare the MIT License with others", "see MIT in spring"])
+    assert [set(labels) for labels in found] == [*({label} for label in expected.values()), set(), set()]
+
+
 def test_fingerprints_estimate_likeness(spark):
     half = " ".join(f"w{i}" for i in range(4000))
     frame = documents(spark, [half + " " + half.replace("w", "v"), half, None, "a b", "a b"])
