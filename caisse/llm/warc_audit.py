@@ -3,7 +3,7 @@
 Every record is hashed, the hashes of each range of offsets are hashed in
 order, and so on up to one root per archive file. Replicas with equal roots are
 equal; below unequal roots only the branches that differ are followed, down to
-the damaged records. Only hashes are shuffled, never records.
+the damaged ranges, whose records are matched by id and digest. Only hashes are shuffled, never records.
 """
 
 from __future__ import annotations
@@ -68,8 +68,8 @@ def locate_damage(spark: SparkSession, ours: DataFrame, theirs: DataFrame) -> Da
     """Records on which two replicas differ, from record_hashes of each.
 
     Returns archive, offset, page_id, length and damage: "altered", "missing"
-    (theirs lacks it) or "extra" (ours lacks it; page_id and length are then
-    theirs). Equal replicas, or two empty ones, give no rows.
+    (theirs lacks it) or "extra" (ours lacks it; offset and length are then
+    theirs). A record that only stands at another offset is no damage. Equal replicas, or two empty ones, give no rows.
     """
     ours, theirs = stored(spark, ours, "record-hashes"), stored(spark, theirs, "record-hashes")
     furthest = ours.select("offset").unionByName(theirs.select("offset")).agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0]
@@ -79,12 +79,22 @@ def locate_damage(spark: SparkSession, ours: DataFrame, theirs: DataFrame) -> Da
     for left, right in reversed(pairs[:-1]):
         damaged = _differing(*(_below(side, "range", FANOUT_LOG, damaged) for side in (left, right)), ["archive", "range"]).select("archive", "range")
     damaged = stored(spark, damaged, "damaged-ranges")
-    left, right = (_below(side, "offset", LEAF_BYTES_LOG, damaged) for side in (ours, theirs))
-    both = left.withColumnRenamed("digest", "ours").join(right.select("archive", "offset", F.col("page_id").alias("their_id"), F.col("length").alias("their_length"), F.col("digest").alias("theirs")),
-                                                         ["archive", "offset"], "full")
+    left, right = (_below(side, "offset", LEAF_BYTES_LOG, damaged).withColumn("is_ours", F.lit(mine)) for side, mine in ((ours, True), (theirs, False)))
+    # a lost or longer record moves all later ones, so equal records are paired wherever they stand
+    lone = _paired(left.unionByName(right), ["archive", "page_id", "digest"]).where(F.col("ours").isNull() | F.col("theirs").isNull())
+    single = lone.select("archive", "page_id", "digest", F.col("ours").isNotNull().alias("is_ours"), F.coalesce("ours", "theirs").alias("record")) \
+        .select("archive", "page_id", "digest", "is_ours", "record.*")
     damage = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("altered")
-    return both.where(~F.col("ours").eqNullSafe(F.col("theirs"))) \
-        .select("archive", "offset", F.coalesce("page_id", "their_id").alias("page_id"), F.coalesce("length", "their_length").alias("length"), damage.alias("damage"))
+    return _paired(single, ["archive", "page_id"]).withColumn("record", F.coalesce("ours", "theirs")) \
+        .select("archive", "record.offset", "page_id", "record.length", damage.alias("damage"))
+
+
+def _paired(records: DataFrame, keys: list[str]) -> DataFrame:
+    """(*keys, ours, theirs): the records of both sides with equal keys in pairs, in order of offset; those left over have a null beside them."""
+    place = F.row_number().over(Window.partitionBy(*keys, "is_ours").orderBy("offset"))
+    record = F.struct("offset", "length")
+    return records.withColumn("place", place).groupBy(*keys, "place") \
+        .agg(F.min(F.when(F.col("is_ours"), record)).alias("ours"), F.min(F.when(~F.col("is_ours"), record)).alias("theirs")).drop("place")
 
 
 def _below(level: DataFrame, place: str, shift: int, damaged: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def test_audit_finds_planted_damage(spark):
     assert warc_audit.locate_damage(spark, hashes.limit(0), hashes.limit(0)).count() == 0
 
 
+def test_audit_finds_records_lost_cut_and_added_inside_archives(spark):
+    pages = spark.createDataFrame([(i, f"http://host/{i}", "text é " * (i % 90)) for i in range(3000)], "page_id long, url string, html string")
+    records = warc_audit.archive_records(pages)
+    cut = F.when(F.col("page_id") == 1200, F.substring("record", 1, 40)).otherwise(F.col("record"))
+    ours, theirs = records.where("page_id != 2000"), records.withColumn("record", cut).where("page_id != 700")
+    found = warc_audit.locate_damage(spark, warc_audit.record_hashes(ours), warc_audit.record_hashes(theirs))
+    assert sorted((r.page_id, r.damage) for r in found.collect()) == [(700, "missing"), (1200, "altered"), (2000, "extra")]
+
+
 def test_neighbours_recall_and_exact_scores(spark):
     draw = np.random.default_rng(2)
     rows = [(i, (v / 3).tolist()) for i, v in enumerate(draw.normal(size=(900, 24)))]
