@@ -26,6 +26,13 @@ def test_article_text_is_whole_and_broken_pages_are_read():
     assert page_text.main_text("<script>var t='</p>'</script><!-- no --><p>a < b &#233;") == "a < b é"
 
 
+def test_names_that_only_contain_a_slot_name_hide_nothing():
+    assert page_text.main_text('<body class="no-sidebar"><div class="layout has-sidebar"><p>text</p></div><div class="site-footer">f</div><div class="related-posts">r</div>') == "text"
+    assert page_text.main_text('<article class="post comments"><h2 id="related-work">Related work</h2><h2 id="comments">Comments</h2><section id="ad-hoc-queries">q</section>') == "Related work\nComments\nq"
+    assert page_text.main_text('<body class="sidebar"><form class="sidebar"><nav>n</nav><article>text</article></form>') == "text"
+    assert page_text.main_text('<article>text</article><div class="related"><article>teaser</article></div>') == "text"
+
+
 def test_trees_match_in_order():
     a, b = page_text.parse("<div><p>x</p><ul></ul><p>y</p></div>"), page_text.parse("<div><p>z</p><p>y</p></div>")
     size, pairs = page_text.match_trees(a, b)
