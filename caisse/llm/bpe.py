@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_CHUNKS = 500_000
-WINDOW_CHARS = 4_000_000
+CACHE_BYTES = 64 << 20
+ENTRY_BYTES = 200          # what a cached chunk takes beside its text and ids
+WINDOW_CHARS = 1_000_000
 PIECE_CHARS = 500_000
 TREE_LEAVES = 1 << 19
 _NONE = np.iinfo(np.int64).max
@@ -146,7 +147,7 @@ def _chunks(text: str) -> Iterator[list[str]]:
 
 def _encoder(shared, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, cache = shared.value, {}
+        vocabulary, cache, cached = shared.value, {}, 0
 
         def learn(chunks: set[str]) -> None:
             """Encode each chunk's words, a distinct word once."""
@@ -164,11 +165,13 @@ def _encoder(shared, column: str):
                     parts.append((row, mark[0]))
                     at = mark.end()
                 parts += [(row, chunks) for chunks in _chunks(text[at:])]
-            new = {c for _, chunks in parts if isinstance(chunks, list) for c in chunks if c not in cache}
-            if len(cache) + len(new) > CACHED_CHUNKS:
+            nonlocal cached
+            if cached > CACHE_BYTES:
                 cache.clear()
-                new = {c for _, chunks in parts if isinstance(chunks, list) for c in chunks}
+                cached = 0
+            new = {c for _, chunks in parts if isinstance(chunks, list) for c in chunks if c not in cache}
             learn(new)
+            cached += sum(len(c) + len(cache[c]) + ENTRY_BYTES for c in new)
             out: list[list[bytes]] = [[] for _ in texts]
             for row, chunks in parts:
                 out[row].append(b"".join(map(cache.__getitem__, chunks)) if isinstance(chunks, list)
@@ -176,15 +179,14 @@ def _encoder(shared, column: str):
             return map(b"".join, out)
 
         for batch in batches:
-            ids, waiting, size = [], [], 0
-            for text in batch.column(column).to_pylist():
-                waiting.append(text or "")
+            done, waiting, size = 0, [], 0
+            for row, text in enumerate(batch.column(column), 1):
+                waiting.append(text.as_py() or "")
                 size += len(waiting[-1])
-                if size > WINDOW_CHARS:
-                    ids += encoded(waiting)
-                    waiting, size = [], 0
-            ids += encoded(waiting)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "token_ids"])
+                if size > WINDOW_CHARS or row == batch.num_rows:
+                    rows = batch.slice(done, row - done)
+                    yield rows.append_column("token_ids", pa.array(encoded(waiting), pa.binary()))
+                    done, waiting, size = row, [], 0
     return run
 
 
@@ -202,8 +204,8 @@ def _vocabulary(spark: SparkSession, tokenizer: str | None):
     return spark.sparkContext.broadcast(Vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
 
 
-def _with(frame: DataFrame, name: str, kind: DataType) -> StructType:
-    return StructType([*frame.schema.fields, StructField(name, kind)])
+def _with(frame: DataFrame, *added: tuple[str, DataType]) -> StructType:
+    return StructType([*frame.schema.fields, *[StructField(name, kind) for name, kind in added]])
 
 
 def encode(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None, column: str = "text") -> DataFrame:
@@ -213,18 +215,30 @@ def encode(spark: SparkSession, documents: DataFrame, tokenizer: str | None = No
     tokens wherever they occur in a text.
     """
     added = documents.drop("token_ids")
-    return added.mapInArrow(_encoder(_vocabulary(spark, tokenizer), column), _with(added, "token_ids", BinaryType()))
+    return added.mapInArrow(_encoder(_vocabulary(spark, tokenizer), column), _with(added, ("token_ids", BinaryType())))
 
 
 def decode(spark: SparkSession, encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add decoded: the tokens of token_ids with single spaces between, special tokens included."""
     added = encoded.drop("decoded")
-    return added.mapInArrow(_decoder(_vocabulary(spark, tokenizer)), _with(added, "decoded", StringType()))
+    return added.mapInArrow(_decoder(_vocabulary(spark, tokenizer)), _with(added, ("decoded", StringType())))
+
+
+def encode_and_decode(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None, column: str = "text") -> DataFrame:
+    """The documents with token_ids and decoded in place of their text, in one step."""
+    vocabulary = _vocabulary(spark, tokenizer)
+    encoder, decoder = _encoder(vocabulary, column), _decoder(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decoder(batch.drop_columns([column]) for batch in encoder(batches))
+
+    documents = documents.drop("token_ids", "decoded")
+    return documents.mapInArrow(run, _with(documents.drop(column), ("token_ids", BinaryType()), ("decoded", StringType())))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, id digest and decoded-text digest of every document."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode(spark, encode(spark, documents).drop("text"))
+    coded = encode_and_decode(spark, documents)
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"))

@@ -62,14 +62,18 @@ def _profiles(batches: Batches) -> Batches:
     seen, block, size = set(), [], 0
 
     def frequent() -> Batches:
-        if block:
-            shingles = np.concatenate([s for _, s in block])
-            nodes = np.repeat(np.array([i for i, _ in block], np.int64), [len(s) for _, s in block])
-            order = np.lexsort((nodes, shingles))
-            values, first, counts = np.unique(shingles[order], return_index=True, return_counts=True)
-            often = counts >= 4
-            yield _batch(doc_id=None, set_id=nodes[order][first[often]], n=None,
-                         shingle=values[often].view(np.int64), holders=counts[often])
+        if not block:
+            return
+        shingles = np.concatenate([s for _, s in block])
+        shingles.sort()
+        values = np.unique(shingles[:-3][shingles[3:] == shingles[:-3]])
+        holders = shingles.searchsorted(values, "right") - shingles.searchsorted(values)
+        names = np.zeros(len(values), np.int64)
+        # the least holder comes last and stays
+        for node, held in sorted(block, key=lambda b: b[0], reverse=True) if len(values) else ():
+            at = np.minimum(values.searchsorted(held), len(values) - 1)
+            names[at[values[at] == held]] = node
+        yield _batch(doc_id=None, set_id=names, n=None, shingle=values.view(np.int64), holders=holders)
 
     for batch in batches:
         ids, sizes = [], []

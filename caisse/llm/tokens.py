@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
