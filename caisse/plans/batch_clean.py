@@ -124,10 +124,14 @@ def landed_rejects(spark: SparkSession, tables_dir: str, out_root: str | None =
 
 # ------------------------------------------------------------------- reports
 
+def valid_inputs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid sales and customers among landed lines."""
+    return (keep_valid_sales(landed.landed_sales(lines)),
+            keep_valid_customers(landed.landed_customers(lines)))
+
+
 def _clean_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = _landed(spark, tables_dir)
-    return (keep_valid_sales(landed.landed_sales(rows)),
-            keep_valid_customers(landed.landed_customers(rows)))
+    return valid_inputs(_landed(spark, tables_dir))
 
 
 def product_revenue_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 from caisse.functions.numbers import plain_number_text
 from caisse.operators import aggregates as agg
 from caisse.plans import collection_reports as _reports
-from caisse.plans.batch_clean import run_clean_batch
+from caisse.plans.batch_clean import run_clean_batch, valid_inputs
 from caisse.plans.loading import load_seed_collections, typed_collection
 from caisse.schemas import (
     CITY_REPORT_WITH_BUYERS,
@@ -228,7 +228,8 @@ def staged_lines(folder: VersionedFolder, prefix: str) -> DataFrame:
 
 def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
     """Load the seeds, stage the collections, run both batch jobs and
-    report the data rows each output holds; fail if any output is empty."""
+    report the data rows each output holds; fail if any output is empty. Only a
+    city report may be, where no sale of its job matches a customer."""
     spark = seeds.sparkSession
     load_seed_collections(seeds, root)
     sales_docs = collection(spark, root, "sales").read()
@@ -236,9 +237,9 @@ def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
     sales = typed_collection(sales_docs, SALE_FIELDS)
     customers = typed_collection(customers_docs, CUSTOMER_FIELDS)
     staged = stage_collections(sales, customers, root)
-    lines = staged_lines(staged["sales"], SALES_PREFIX).unionByName(
+    landed = staged_lines(staged["sales"], SALES_PREFIX).unionByName(
         staged_lines(staged["customers"], CUSTOMERS_PREFIX))
-    run_clean_batch(lines, root)
+    run_clean_batch(landed, root)
     run_raw_batch(sales, customers, root)
 
     def count_of(name: str, df: DataFrame) -> DataFrame:
@@ -267,8 +268,15 @@ def run_full_refresh(seeds: DataFrame, root: str) -> DataFrame:
     for part in outputs[1:]:
         result = result.unionByName(part)
     rows = result.collect()
-    # seed customers that match no seed sale rightly give empty city reports
-    empty = [r["dataset"] for r in rows if r["rows"] == 0 and "city" not in r["dataset"]]
+
+    def rightly_empty(dataset: str) -> bool:
+        jobs = {"pig/city-revenue": lambda: valid_inputs(landed), "spark/city-analysis": lambda: (sales, customers)}
+        if dataset not in jobs:
+            return False
+        bought, known = jobs[dataset]()
+        return bought.join(known, bought["customer_id"] == known["id"], "left_semi").isEmpty()
+
+    empty = [r["dataset"] for r in rows if r["rows"] == 0 and not rightly_empty(r["dataset"])]
     if empty:
         raise RuntimeError(f"full refresh outputs without data rows: {empty}")
     return spark.createDataFrame([(r["dataset"], r["rows"]) for r in rows],

@@ -1,8 +1,7 @@
 """JSON seed files: each holds one JSON array of sale or customer documents.
 
-A body is split into the texts of its elements after dropping a leading
-byte-order mark, and each element becomes a variant on its own where the whole
-body is too large for one. Parsing is JVM-side; elements come out with
+A body is parsed into the variants and texts of its elements after dropping a
+leading byte-order mark. Parsing is JVM-side; elements come out with
 ``posexplode`` and their top-level fields with ``explode`` over a
 ``map<string, variant>`` view of the element, so no Python touches a row.
 
@@ -23,7 +22,7 @@ CUSTOMERS_SEED = r"^/seed/customers-[^/]*\.json$"
 
 def without_bom(body: Column | str = "body") -> Column:
     c = F.col(body) if isinstance(body, str) else body
-    return F.regexp_replace(c, "^\ufeff", "")
+    return F.when(F.startswith(c, F.lit("\ufeff")), F.substring(c, 2, 1 << 30)).otherwise(c)
 
 
 def only_value(text: Column) -> Column:
@@ -40,15 +39,17 @@ def keep_last_of_repeated_fields(frame: DataFrame) -> DataFrame:
 
 
 def parsed(seeds: DataFrame) -> DataFrame:
-    """Add ``json``, the body's text when it is valid JSON, and for arrays
-    ``elements``: each element's variant (``el``) and text (``raw``)."""
-    valid = keep_last_of_repeated_fields(seeds).withColumn("json", only_value(without_bom()))
-    is_array = F.col("json").rlike(r"^\s*\[")
-    texts = valid.withColumn("texts", F.when(is_array, F.from_json("json", "array<string>")))
-    # a body beyond the size limit of one variant has its elements parsed one by one
-    whole = F.try_variant_get(F.try_parse_json(F.when(is_array, F.col("json"))), "$", "array<variant>")
-    each = F.coalesce(whole, F.transform("texts", F.try_parse_json))
-    return texts.withColumn("elements", F.when(is_array, F.arrays_zip(each.alias("el"), F.col("texts").alias("raw")))).drop("texts")
+    """Add ``elements``: of bodies that are one JSON array, each element's
+    variant (``el``) and text (``raw``); null for all other bodies.
+
+    Every element becomes a variant of its own, so a body may be larger than one holds.
+    """
+    # in brackets, so that a body with anything after its array gives two values
+    alone = F.concat(F.lit("["), without_bom(), F.lit("]"))
+    read = keep_last_of_repeated_fields(seeds).withColumns({
+        "variants": F.from_json(alone, "array<array<variant>>"), "texts": F.from_json(alone, "array<array<string>>")})
+    pairs = F.arrays_zip(F.get("variants", 0).alias("el"), F.get("texts", 0).alias("raw"))
+    return read.withColumn("elements", F.when(F.size("variants") == 1, pairs)).drop("variants", "texts")
 
 
 def variant_kind(v: Column) -> Column:
@@ -72,8 +73,7 @@ def body_problem(seeds: DataFrame) -> DataFrame:
     """
     objects = F.size(F.filter("elements", lambda e: F.schema_of_variant(e["el"]).startswith("OBJECT")))
     reason = (F.when(without_bom().rlike(r"^\s*$"), F.lit("empty"))
-              .when(F.col("json").isNull(), F.lit("not_json"))
-              .when(F.col("elements").isNull(), F.lit("not_array"))
+              .when(F.col("elements").isNull(), F.when(only_value(without_bom()).isNull(), F.lit("not_json")).otherwise("not_array"))
               .when(objects == 0, F.lit("empty_array")))
     return parsed(seeds).withColumn("reason", reason)
 

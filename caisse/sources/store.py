@@ -121,7 +121,7 @@ def collection(spark: SparkSession, root: str, name: str) -> VersionedFolder:
 
 
 class ReportArea:
-    """Report folders under one root, published in sets.
+    """Report folders, or parts of collections, under one root, published in sets.
 
     A set is written to a new folder and becomes visible as a whole when that
     folder is marked as committed; a failed set is never read. The current
@@ -129,8 +129,8 @@ class ReportArea:
     publishing replaces earlier output and leaves other reports as they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._sets = VersionedFolder(spark, f"{root.rstrip('/')}/reports")
+    def __init__(self, spark: SparkSession, root: str, area: str = "reports"):
+        self._sets = VersionedFolder(spark, f"{root.rstrip('/')}/{area}")
 
     @contextmanager
     def new_set(self) -> Iterator[str]:
@@ -140,11 +140,16 @@ class ReportArea:
         fs, marker = self._sets._fs_path(f"{target}/_SUCCESS")
         fs.create(marker).close()
 
-    def current(self, folder: str) -> str | None:
-        """The path of a report folder's current contents; None without any."""
+    def every(self, folder: str) -> list[str]:
+        """The paths of a folder in all committed sets, newest first."""
+        paths = []
         for name in reversed(self._sets._names()):
             path = f"{self._sets.path}/{name}/{folder}"
             fs, jpath = self._sets._fs_path(path)
             if self._sets._committed(name) and fs.exists(jpath):
-                return path
-        return None
+                paths.append(path)
+        return paths
+
+    def current(self, folder: str) -> str | None:
+        """The path of a report folder's current contents; None without any."""
+        return next(iter(self.every(folder)), None)

@@ -29,23 +29,18 @@ def number(text):
 
 
 def split_fields(line: str) -> list[str]:
-    fields, cur, inq, closed = [], "", False, False
-    for ch in line:
-        if ch == '"':
-            if closed:
-                cur, inq, closed = cur + '"', True, False
-            elif inq:
-                inq, closed = False, True
-            else:
-                inq = True
-            continue
-        closed = False
-        if ch == "," and not inq:
-            fields.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    return fields + [cur]
+    """Field by field: one that begins with a quote ends its quoted part at the next undoubled quote."""
+    fields, at = [], 0
+    while True:
+        field = ""
+        if line[at : at + 1] == '"':
+            quoted = re.compile(r'"((?:[^"]|"")*)("|$)').match(line, at)
+            field, at = quoted[1].replace('""', '"'), quoted.end()
+        end = line.find(",", at)
+        fields.append(field + line[at : end if end >= 0 else len(line)])
+        if end < 0:
+            return fields
+        at = end + 1
 
 
 def parse_file(path: str, content: str):

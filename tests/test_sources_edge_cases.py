@@ -24,11 +24,11 @@ CITY_FILE = "/pig-output/city-revenue/part-r-00000"
 
 
 def test_split_quoted(spark):
-    lines = ['a,b', '"x, y",2', 'say ""hi"",1', '"a ""q"" b",3', '""', 'open",1,2', '']
+    lines = ['a,b', '"x, y",2', 'say ""hi"",1', '"a ""q"" b",3', '""', 'screen 27",1,2', '"screen 27""",1', '"a, b"c",1', '"open,1,2', '']
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r[0] for r in df.select(split_quoted(F.col("line"))).collect()]
-    assert got == [["a", "b"], ["x, y", "2"], ["say hi", "1"], ['a "q" b', "3"], [""],
-                   ["open,1,2"], [""]]
+    assert got == [["a", "b"], ["x, y", "2"], ['say ""hi""', "1"], ['a "q" b', "3"], [""],
+                   ['screen 27"', "1", "2"], ['screen 27"', "1"], ['a, bc"', "1"], ["open,1,2"], [""]]
 
 
 def test_stored_report_lines(spark):
