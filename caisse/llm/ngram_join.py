@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caisse.llm.components import connected_components, stored
+from caisse.operators.components import connected_components, stored
 from caisse.llm.tokens import mix, shingle_sets
 
 SIMILAR_PERCENT = 75
