@@ -8,11 +8,13 @@ threshold, so that no text with words has an empty fingerprint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caisse.operators.components import stored
+
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 8
+KEPT_FRACTION = 2
 HASH_DIGITS = 12
 
 
@@ -50,3 +52,30 @@ def merged(a: Column, b: Column) -> Column:
 def as_text(sketch: Column) -> Column:
     """A fingerprint as a string of fixed-width hexadecimal hashes."""
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), HASH_DIGITS, "0")), "")
+
+
+def with_next(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Documents (doc_id, text, sketch) with next_text and next_sketch, those of
+    the next document by doc_id and text; after the last comes the first.
+
+    Documents are dealt to stretches of about as many rows each, and each
+    stretch also gets the first document of the one after it. A table of one row
+    per stretch is all that needs a window over everything.
+    """
+    count = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ends = documents.agg(F.percentile_approx("doc_id", [i / count for i in range(1, count)])).first()[0] or []
+    ends = sorted(set(ends))
+    # the number of ends up to the id, by halving steps
+    steps = F.lit([1 << k for k in reversed(range(len(ends).bit_length()))] or [0])
+    stretch = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(F.lit(ends), at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)) if ends else F.lit(0)
+    heads = documents.select("doc_id", stretch.alias("stretch")).groupBy("stretch").agg(F.min("doc_id").alias("head"))
+    everything = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.coalesce(F.lag("stretch").over(Window.orderBy("stretch")), F.last("stretch").over(everything))
+    heads = stored(spark, heads.select("stretch", "head", before.alias("before")), "stretches")
+    # out of a generator, so that the optimiser does not look for doc_id among the heads
+    dealt = documents.withColumn("stretch", F.explode(F.array(stretch))).join(F.broadcast(heads), "stretch")
+    places = F.array(F.struct(F.col("stretch").alias("at"), F.lit(False).alias("guest")), F.struct(F.col("before").alias("at"), F.lit(True).alias("guest")))
+    placed = dealt.withColumn("place", F.explode(F.when(F.col("doc_id").eqNullSafe(F.col("head")), places).otherwise(F.slice(places, 1, 1))))
+    order = Window.partitionBy("place.at").orderBy("place.guest", "doc_id", "text")
+    return placed.withColumns({"next_text": F.lead("text").over(order), "next_sketch": F.lead("sketch").over(order)}).where("not place.guest") \
+        .select("doc_id", "text", "sketch", "next_text", "next_sketch")

@@ -3,8 +3,8 @@
 Documents queue in a fixed random order within their source. A document's
 virtual finish time is the number of its source's words up to its end divided
 by the source's target, so every source reaches its target at time 1. Sorting
-all documents by finish time and cutting where the words reach the total
-budget gives the mix. A source with a target above its size queues again, up
+all documents by the time at which half of them is served, and cutting before
+the words exceed the total budget, gives the mix. A source with a target above its size queues again, up
 to three times in all.
 """
 
@@ -60,9 +60,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
         .select("source", "source_size", F.least(cap, F.col("level") * F.col("weight")).alias("target"))
 
 
-def _finish(turn: int | Column) -> Column:
-    """Virtual finish time in the source's given turn; null where nothing is wanted."""
-    return F.try_divide(turn * F.col("source_size") + F.col("words"), F.col("target"))
+def _middle(turn: int | Column) -> Column:
+    """Virtual time at which half of a document is served in the source's given
+    turn: its finish time less half its share. Null where nothing is wanted."""
+    return F.try_divide(turn * F.col("source_size") + F.col("words") - F.col("size") / 2, F.col("target"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -92,24 +93,23 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: tuple[int, .
     timed = stored(spark, timed, "queues")
 
     turns = timed.where("size > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
-    ordered = turns.select(_finish(F.col("turn")).alias("finish"), "size").repartitionByRange("finish").withColumn("part", F.spark_partition_id())
-    cut = _budget_reached(stored(spark, ordered, "finish-times"), budget)
-    # the document that the cut divides is taken when at least half of it lies before the cut
-    half = F.coalesce(F.try_divide("size", F.col("target") * 2), F.lit(0.0))
-    copies = sum((F.when(_finish(turn) - half <= cut, 1).otherwise(0) for turn in range(MOST_REPEATS)), F.lit(0))
+    ordered = turns.select(_middle(F.col("turn")).alias("middle"), "size").repartitionByRange("middle").withColumn("part", F.spark_partition_id())
+    cut = _last_within(stored(spark, ordered, "service-times"), budget)
+    copies = sum((F.when(_middle(turn) <= cut, 1).otherwise(0) for turn in range(MOST_REPEATS)), F.lit(0))
     return timed.withColumn("copies", copies.cast("long")).withColumn("taken", F.col("copies") * F.col("size")).drop("words")
 
 
-def _budget_reached(ordered: DataFrame, budget: int) -> float:
-    """The finish time at which the words of the range-sorted ordered(finish, size, part)
-    reach the budget. Only the part that holds the cut is looked at row by row."""
-    sums = ordered.groupBy("part").agg(F.sum("size").alias("words"))
-    upto = sums.select("part", "words", F.sum("words").over(Window.orderBy("part")).alias("upto"))
-    part = upto.where(F.col("upto") >= budget).orderBy("part").first()
-    if part is None:
-        return 0.0
-    rows = ordered.where(F.col("part") == part["part"]).select("finish", F.sum("size").over(Window.orderBy("finish")).alias("upto"))
-    return rows.where(F.col("upto") >= budget - part["upto"] + part["words"]).agg(F.min("finish")).first()[0]
+def _last_within(ordered: DataFrame, budget: int) -> float:
+    """The last time in the range-sorted ordered(middle, size, part) up to which the
+    words are within the budget. Only the part that exceeds it is looked at row by row."""
+    sums = ordered.groupBy("part").agg(F.sum("size").alias("words"), F.max("middle").alias("last"))
+    upto = sums.withColumn("upto", F.sum("words").over(Window.orderBy("part")))
+    last = upto.where(F.col("upto") <= budget).agg(F.max("last")).first()[0]
+    beyond = upto.where(F.col("upto") > budget).orderBy("part").first()
+    if beyond:
+        rows = ordered.where(F.col("part") == beyond["part"]).select("middle", F.sum("size").over(Window.orderBy("middle")).alias("upto"))
+        last = rows.where(F.col("upto") <= budget - beyond["upto"] + beyond["words"]).agg(F.max("middle")).first()[0] or last
+    return -1.0 if last is None else last
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -120,10 +120,11 @@ def mixed_documents(spark: SparkSession, documents: DataFrame, weights: tuple[in
     """
     lasts = mix_sources(spark, documents, weights).where("copies > 0").groupBy("source", "copies").agg(F.max("place").alias("last"))
     steps = lasts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("last", "copies"))).alias("steps"))
-    placed = _with_source(documents.withColumn("queue_place", queue_place()), steps)
-    copies = F.filter("steps", lambda s: s["last"] >= F.col("queue_place"))[0]["copies"]
-    return placed.withColumn("copies", F.when(F.col("queue_place") <= F.array_max("steps")["last"], copies)) \
-        .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*documents.columns)
+    # the row travels as one column, so that no name of the caller's is taken
+    placed = _with_source(documents.select("source", queue_place().alias("place"), F.struct(*documents.columns).alias("row")), steps)
+    copies = F.filter("steps", lambda s: s["last"] >= F.col("place"))[0]["copies"]
+    taken = F.when(F.col("place") <= F.array_max("steps")["last"], copies)
+    return placed.select("row", F.explode(F.sequence(F.lit(1).cast("long"), taken))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

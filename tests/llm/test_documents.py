@@ -139,8 +139,31 @@ def test_mix_meets_its_targets(spark):
         assert own[0].source_size == size and own[0].target == pytest.approx(target)
         assert abs(sum(r.taken for r in own) - target) <= 8
     assert all(r.taken <= 3 * r.size for r in rows)
+    assert sum(sizes) - 7 <= sum(r.taken for r in rows) <= sum(sizes)
+    frame = frame.withColumns({"copies": F.lit("mine"), "turn": F.lit("mine"), "place": F.lit("mine"), "steps": F.lit("mine")})
     mixed = mixing.mixed_documents(spark, frame)
-    assert mixed.columns == frame.columns and mixed.count() == sum(r.copies for r in rows)
+    assert mixed.columns == frame.columns and mixed.where("copies = 'mine' and place = 'mine'").count() == sum(r.copies for r in rows)
+
+
+def test_next_documents_with_far_and_repeated_ids(spark):
+    ids = [5, 1, 2, 2, 10**15, 7, 3, -9, *range(100, 160)]
+    frame = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    rows = fingerprints.with_next(spark, fingerprints.shingle_sketch(frame, "text", "sketch").repartition(4)).collect()
+    order = sorted(zip(ids, (f"text {n}" for n in range(len(ids))), strict=True))
+    assert sorted((r.doc_id, r.text, r.next_text) for r in rows) == [(*a, b[1]) for a, b in zip(order, order[1:] + order[:1], strict=True)]
+    assert fingerprints.with_next(spark, fingerprints.shingle_sketch(frame.limit(0), "text", "sketch")).collect() == []
+
+
+def test_likeness_of_short_texts_is_close(spark):
+    draw = np.random.default_rng(1)
+    pairs = []
+    for size in range(30, 80):
+        words = [f"w{n}" for n in draw.integers(10_000, size=size)]
+        pairs.append((" ".join(words), " ".join([*words[: size * 3 // 4], "other", "end"])))
+    frame = fingerprints.shingle_sketch(fingerprints.shingle_sketch(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    found = [r[0] for r in frame.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()]
+    errors = [abs(f - len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))) for f, (a, b) in zip(found, pairs, strict=True)]
+    assert np.mean(errors) < 0.06
 
 
 def test_mix_of_nothing_and_of_empty_texts(spark):
