@@ -20,6 +20,25 @@ def test_template_is_left_out(spark):
     assert texts[8] == "" and texts[9] == "plain text"
 
 
+def test_template_goes_only_where_it_stands(spark):
+    page = '<body class="{c}"><div>Our site</div><article><h2>Introduction</h2><p>Story {i}</p>{more}<p>Our site</p><h2>End</h2></article><div>Rights reserved</div>'
+    bare = '<body class="bare"><div><div>Our site</div><h1>Item {i}</h1><p>Our site {i}</p></div>'
+    rows = [(i, f"http://host/{i}", page.format(c="x", i=i, more=f"<p>more {i}</p>" * (i % 3)), "mine") for i in range(9)]
+    rows += [(i, f"http://host/{i}", bare.format(i=i), "mine") for i in range(9, 15)]
+    rows += [(i, "http://copies/", page.format(c="x", i=1, more=""), "mine") for i in range(15, 25)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, template string")
+    texts = {r.page_id: r.text for r in page_text.extract_text(spark, frame).where("template = 'mine'").collect()}
+    assert texts[4] == "Introduction\nStory 4\nmore 4\nEnd"
+    assert texts[10] == "Item 10\nOur site 10"
+    assert texts[20] == "Introduction\nStory 1\nOur site\nEnd"
+
+
+def test_deep_pages_hide_what_is_no_content():
+    deep = "<div>" * 62 + "<script>var x=1</script><nav><nav>menu</nav>more</nav>text" + "</div>" * 62
+    assert page_text.main_text(deep) == "text"
+    assert page_text.main_text("<div><nav>" + "<div>" * 90 + "a" + "</div>" * 90 + "b</nav>text</div>") == "text"
+
+
 def test_article_text_is_whole_and_broken_pages_are_read():
     assert page_text.main_text("<div>x</div><article><header>H</header><p>one <i>two</i>\n three<p>four<aside>ad</aside></article><footer>f") == "H\none two three\nfour"
     assert page_text.main_text("<div>" * 3000 + "deep") == "deep"
@@ -35,8 +54,9 @@ def test_names_that_only_contain_a_slot_name_hide_nothing():
 
 def test_trees_match_in_order():
     a, b = page_text.parse("<div><p>x</p><ul></ul><p>y</p></div>"), page_text.parse("<div><p>z</p><p>y</p></div>")
-    size, pairs = page_text.match_trees(a, b)
-    assert size == len(pairs) == 6
+    (size, same), pairs = page_text.match_trees(a, b)
+    assert size == len(pairs) == 4 and same == 1
+    assert [x.said for x, y in pairs if x.said == y.said] == ["y"]
 
 
 def test_audit_finds_planted_damage(spark):
