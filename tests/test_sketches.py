@@ -6,6 +6,8 @@ import random
 
 from caisse.operators import aggregates as agg
 from caisse.operators.sketches import heavy_hitters
+from caisse.plans import approximate
+from caisse.plans.periods import sale_date
 
 
 def test_heavy_hitters_bounds(spark):
@@ -38,3 +40,21 @@ def test_buyers_of_repeated_customer_documents(spark):
                                       "id string, city string")
     got = {r["city"]: tuple(r)[1:] for r in agg.city_report(sales, customers).collect()}
     assert got == {"Lyon": (5, 15.0, 2), "Paris": (2, 5.0, 1)}
+
+
+def test_buyers_of_every_span_are_close_and_small_numbers_exact(spark, sf001):
+    sales, customers = (spark.read.parquet(f"{sf001}/{t}_docs.parquet") for t in ("sale", "customer"))
+    bought = sales.join(customers.select("id", "city"), sales["customer_id"] == customers["id"]) \
+        .select("city", sale_date(sales["date"]).alias("day"), "customer_id").where("day IS NOT NULL").distinct().collect()
+    buyers = {}
+    for r in bought:
+        buyers.setdefault(r["city"], {}).setdefault(f"{r['day']:%Y-%m}", set()).add(r["customer_id"])
+    exact = {(city, a, b): len(set().union(*[months[m] for m in months if a <= m <= b]))
+             for city, months in buyers.items() for a in months for b in months if a <= b}
+    # the sales of two loads, kept in two sketches a month
+    parts = [approximate.buyer_sketches(part, customers) for part in sales.randomSplit([1.0, 1.0], 3)]
+    found = {tuple(r)[:3]: r["buyers"] for r in approximate.buyers_by_span(parts[0].unionByName(parts[1])).collect()}
+    assert found.keys() == exact.keys()
+    off = sorted(abs(found[k] / n - 1) for k, n in exact.items())
+    assert off[-1] <= 0.15 and off[int(0.99 * len(off))] <= 0.05
+    assert all(found[k] == n for k, n in exact.items() if n < 100)
