@@ -153,3 +153,13 @@ class ReportArea:
     def current(self, folder: str) -> str | None:
         """The path of a report folder's current contents; None without any."""
         return next(iter(self.every(folder)), None)
+
+    def parts(self, folder: str) -> dict[str, str]:
+        """The sub-folders of a folder in all committed sets, each with its newest path."""
+        newest = {}
+        for path in reversed(self.every(folder)):
+            fs, jpath = self._sets._fs_path(path)
+            for st in fs.listStatus(jpath):
+                if st.isDirectory():
+                    newest[st.getPath().getName()] = f"{path}/{st.getPath().getName()}"
+        return newest
