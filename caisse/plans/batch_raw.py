@@ -111,7 +111,7 @@ def stage_tables_csv(spark: SparkSession, tables_dir: str,
 
 # ------------------------------------------------------------------- export
 
-def _json_array_lines(docs: DataFrame) -> DataFrame:
+def json_array_lines(docs: DataFrame) -> DataFrame:
     """Per partition, the documents as the lines of one JSON array:
     '[' before the first, ',' before the others and a closing ']'.
 
@@ -145,7 +145,7 @@ def export_json_arrays(docs: DataFrame, folder: VersionedFolder) -> str:
     """Write the documents as JSON-array text files, one array per file;
     fail when no file was written, every file is empty or documents are missing."""
     # a limit on the records of a file would cut an array in two
-    version = folder.replace(_json_array_lines(docs), "text", maxRecordsPerFile=0)
+    version = folder.replace(json_array_lines(docs), "text", maxRecordsPerFile=0)
     files = folder.files(version)
     if not files or all(size == 0 for _, size in files):
         raise RuntimeError(f"export to {version} produced no data")
