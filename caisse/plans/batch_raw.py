@@ -74,7 +74,7 @@ def store_report_collection(spark: SparkSession, tables_dir: str,
 
 # ------------------------------------------------------------------ staging
 
-def _as_plain_text(df: DataFrame) -> DataFrame:
+def as_plain_text(df: DataFrame) -> DataFrame:
     """Numbers as plain decimal text (never 1.0E7), text as it is."""
     cols = []
     for field in df.schema.fields:
@@ -87,7 +87,7 @@ def _as_plain_text(df: DataFrame) -> DataFrame:
 
 def stage_csv(df: DataFrame, folder: VersionedFolder) -> str:
     """Stage rows as header CSV, quoting values that need it."""
-    return write_quoted_csv(_as_plain_text(df), folder)
+    return write_quoted_csv(as_plain_text(df), folder)
 
 
 def stage_collections(sales: DataFrame, customers: DataFrame, root: str) -> dict[str, VersionedFolder]:

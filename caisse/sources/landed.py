@@ -26,15 +26,16 @@ SALES_PREFIX = "/data/sales/"
 CUSTOMERS_PREFIX = "/data/customers/"
 
 
-def typed_fields(lines: DataFrame, fields, keep_line: bool = False) -> DataFrame:
-    """Split ``line`` on commas and type the fields by position.
+def typed_fields(lines: DataFrame, fields, keep_line: bool = False, origin: str = "file_name") -> DataFrame:
+    """Split ``line`` on commas and type the fields by position. Column
+    ``origin``, which tells where a line comes from, is kept before them.
 
     Each step is its own projection (split, trim, parse, truncate), so no
     step's expression is repeated inside the next one: Catalyst keeps
     projections apart when merging them would evaluate a non-trivial
     expression more than once, and the generated code stays small.
     """
-    carry = ["file_name"] + (["line"] if keep_line else [])
+    carry = [origin] + (["line"] if keep_line else [])
     parts = F.col("_parts")
     df = lines.select(*carry, F.split(F.col("line"), ",", -1).alias("_parts"))
     raw = {name: F.nullif(F.get(parts, i), F.lit("")) for i, (name, _) in enumerate(fields)}
@@ -45,7 +46,7 @@ def typed_fields(lines: DataFrame, fields, keep_line: bool = False) -> DataFrame
                               else F.col(name)).alias(name) for name, _ in fields])
     typed = [(truncate_to_int(F.col(name)) if isinstance(kind, IntegerType) else F.col(name)).alias(name)
              for name, kind in fields]
-    row = F.struct(F.col("file_name"), *typed, *([F.col("line")] if keep_line else []))
+    row = F.struct(F.col(origin), *typed, *([F.col("line")] if keep_line else []))
     # The typed row leaves through a generator: a later filter on typed
     # fields (the validation rule) then stays above the parsing instead of
     # being pushed below it with every parse expression inlined per use.
