@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from caisse.operators import joins
 from caisse.operators.joins import hot_keys, salted_join
 from tests.conftest import as_multiset
 
@@ -37,3 +38,23 @@ def test_salted_equals_plain(skewed, how, null_safe):
     broadcast = salted_join(left, right, "key", "rkey", how, null_safe=null_safe)
     assert sorted(broadcast.columns) == sorted(plain.columns)
     assert as_multiset(broadcast.select(*plain.columns).collect()) == as_multiset(plain.collect())
+
+
+@pytest.fixture
+def without_ids(spark, monkeypatch):
+    # Made-up rows: 60 sales and 50 customers without a customer id, and one pair with it.
+    monkeypatch.setattr(joins, "MATCHES_PER_TASK", 100)
+    sales = spark.createDataFrame([(f"s{i}", "x", None if i else "k") for i in range(61)], "_id string, id string, customer_id string")
+    customers = spark.createDataFrame([(f"c{i:02}", None if i else "k", "Paris") for i in range(51)], "_id string, id string, city string")
+    return sales, customers
+
+
+def rows_by_task(frame):
+    return [n for n in frame.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+
+
+def test_pairs_without_an_id_are_made_by_many_tasks(without_ids):
+    pairs = joins.sales_customer_pairs(*without_ids, null_safe=True)
+    got = [(r["sale_doc_id"], r["customer_doc_id"]) for r in pairs.collect()]
+    assert sorted(got) == sorted([("s0", "c00"), *((f"s{i}", f"c{j:02}") for i in range(1, 61) for j in range(1, 51))])
+    assert max(rows_by_task(pairs)) <= 600
