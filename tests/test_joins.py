@@ -58,3 +58,12 @@ def test_pairs_without_an_id_are_made_by_many_tasks(without_ids):
     got = [(r["sale_doc_id"], r["customer_doc_id"]) for r in pairs.collect()]
     assert sorted(got) == sorted([("s0", "c00"), *((f"s{i}", f"c{j:02}") for i in range(1, 61) for j in range(1, 51))])
     assert max(rows_by_task(pairs)) <= 600
+
+
+def test_sales_without_an_id_get_their_long_array_apart_from_others(without_ids):
+    nest = joins.lookup_customer_doc_ids(*without_ids)
+    found = {r["sale_doc_id"]: (r["customer_doc_ids"], r["matches"]) for r in nest.collect()}
+    everyone = [f"c{j:02}" for j in range(1, 51)]
+    assert found == {"s0": (["c00"], 1)} | {f"s{i}": (everyone, 50) for i in range(1, 61)}
+    kinds = nest.rdd.mapPartitions(lambda rows: [len({r["customer_id"] is None for r in rows})]).collect()
+    assert max(kinds) == 1 and max(rows_by_task(nest)) <= 12
