@@ -36,7 +36,7 @@ from caisse.sources.layout import (
     validated_job_folder,
     validated_name,
 )
-from caisse.sources.sinks import read_quoted_csv, save_quoted_csv, write_quoted_csv
+from caisse.sources.sinks import read_array_lines, read_quoted_csv, save_quoted_csv, write_quoted_csv
 from caisse.sources.store import ReportArea, VersionedFolder, collection
 from caisse.sources.tables import customer_docs, read_table, sale_docs
 
@@ -161,7 +161,7 @@ def export_collection_json(spark: SparkSession, tables_dir: str,
     root = out_root or new_work_dir(spark, "export")
     folder = _folder(spark, root, "data", "sales-json")
     version = export_json_arrays(sale_docs(spark, tables_dir), folder)
-    return spark.read.option("multiLine", "true").schema(SALE_DOCS).json(version)
+    return read_array_lines(spark, version, SALE_DOCS)
 
 
 # ---------------------------------------------------------- collection job

@@ -94,3 +94,16 @@ def read_plain_csv(spark: SparkSession, path: str | list[str], schema: StructTyp
         cols.append(raw.try_cast(field.dataType).alias(field.name)
                     if field.dataType.typeName() != "string" else raw.alias(field.name))
     return lines.select(*cols)
+
+
+def read_array_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The documents of JSON-array files that have each document on a line of
+    its own, so that many tasks read one file, however large it is.
+
+    Brackets and commas may stand before or after a document or on their own
+    lines. A line that holds anything else, such as part of a document, fails
+    the read.
+    """
+    document = F.btrim("value", F.lit("[], \t\r\ufeff"))
+    return (spark.read.option("lineSep", "\n").text(path).select(document.alias("json")).where("json != ''")
+            .select(F.from_json("json", schema, {"mode": "FAILFAST"}).alias("doc")).select("doc.*"))
