@@ -7,6 +7,8 @@ array, however large it is.
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,19 +16,60 @@ from pyspark.sql.types import StructType
 from caisse.plans.batch_raw import json_array_lines
 from caisse.schemas import CUSTOMER_DOCS, SALE_DOCS
 from caisse.session import new_work_dir
+from caisse.sources.sinks import read_array_lines
 from caisse.sources.store import ReportArea, VersionedFolder, collection
 from caisse.sources.tables import customer_docs, sale_docs
 
 COLLECTIONS = {"sales": SALE_DOCS, "customers": CUSTOMER_DOCS}
 
 
+def _join_parts(folder: VersionedFolder, version: str, target: str) -> bool:
+    """Join the parts of an array into the one file ``target``; False where the
+    file system cannot join files."""
+    fs, whole = folder._fs_path(f"{version}/_whole")
+    if fs.getUri().getScheme() == "file":
+        # only the view without checksums joins local files
+        fs = fs.getRawFileSystem()
+
+    def written(name: str, text: str = "") -> JavaObject:
+        path = folder._fs_path(f"{version}/{name}")[1]
+        out = fs.create(path)
+        out.write(bytearray(text.encode()))
+        out.close()
+        return path
+
+    pieces = []
+    for number, (name, _) in enumerate(sorted(f for f in folder.files(version) if f[1])):
+        pieces += [written(f"_before-{number}", ",\n" if number else "[\n"), folder._fs_path(f"{version}/{name}")[1]]
+    if not pieces:
+        return True
+    pieces.append(written("_end", "]\n"))
+    paths = folder.spark.sparkContext._gateway.new_array(folder.spark._jvm.org.apache.hadoop.fs.Path, len(pieces))
+    for number, piece in enumerate(pieces):
+        paths[number] = piece
+    try:
+        fs.concat(written("_whole"), paths)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "UnsupportedOperationException":
+            raise
+        return False
+    if not fs.rename(whole, folder._fs_path(target)[1]):
+        raise RuntimeError(f"could not move the export to {target}")
+    return True
+
+
 def write_array_file(docs: DataFrame, path: str) -> None:
     """Write all documents as one JSON array into the one file ``path``.
 
-    A single file has a single writer; it streams its rows and never holds more
-    than a batch of them.
+    Many tasks write a part each and the file system joins the parts. Where it
+    cannot, a single task streams all rows, never holding more than a batch.
     """
     folder = VersionedFolder(docs.sparkSession, f"{path}.parts")
+    version = folder.replace(json_array_lines(docs, brackets=False), "text", maxRecordsPerFile=0)
+    joined = _join_parts(folder, version, path)
+    folder.remove_version(version)
+    if joined:
+        return
     version = folder.replace(json_array_lines(docs.coalesce(1)), "text", maxRecordsPerFile=0)
     fs, target = folder._fs_path(path)
     for name, size in folder.files(version):
@@ -36,18 +79,12 @@ def write_array_file(docs: DataFrame, path: str) -> None:
 
 
 def read_array_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The documents of a JSON-array file that has each document on a line of its own.
-
-    Brackets and commas may stand before or after a document or on their own
-    lines. A line that holds anything else, such as part of a document, fails
-    the read. A missing file or one of zero bytes fails at once.
-    """
+    """The documents of a JSON-array file (see :func:`read_array_lines`). A
+    missing file or one of zero bytes fails at once."""
     fs, target = VersionedFolder(spark, path)._fs_path(path)
     if not fs.exists(target) or fs.getFileStatus(target).getLen() == 0:
         raise RuntimeError(f"export {path} is missing or empty")
-    document = F.btrim("value", F.lit("[], \t\r\ufeff"))
-    return (spark.read.option("lineSep", "\n").text(path).select(document.alias("json")).where("json != ''")
-            .select(F.from_json("json", schema, {"mode": "FAILFAST"}).alias("doc")).select("doc.*"))
+    return read_array_lines(spark, path, schema)
 
 
 def export_collections(docs: dict[str, DataFrame], root: str) -> dict[str, str]:

@@ -111,9 +111,10 @@ def stage_tables_csv(spark: SparkSession, tables_dir: str,
 
 # ------------------------------------------------------------------- export
 
-def json_array_lines(docs: DataFrame) -> DataFrame:
+def json_array_lines(docs: DataFrame, brackets: bool = True) -> DataFrame:
     """Per partition, the documents as the lines of one JSON array:
     '[' before the first, ',' before the others and a closing ']'.
+    Without ``brackets`` the lines are a part of an array.
 
     Each document is encoded by ``to_json`` in the JVM; the framing is one
     Arrow string concatenation per batch (``mapInArrow``), so a partition
@@ -130,11 +131,11 @@ def json_array_lines(docs: DataFrame) -> DataFrame:
                 continue
             prefix = [","] * batch.num_rows
             if first:
-                prefix[0] = "["
+                prefix[0] = "[" if brackets else ""
                 first = False
             lines = pc.binary_join_element_wise(pa.array(prefix), batch.column(0), "")
             yield pa.RecordBatch.from_arrays([lines], names=["value"])
-        if not first:
+        if brackets and not first:
             yield pa.RecordBatch.from_arrays([pa.array(["]"])], names=["value"])
 
     encoded = docs.select(F.to_json(F.struct(*docs.columns)).alias("json"))
