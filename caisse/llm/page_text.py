@@ -27,8 +27,6 @@ from caisse.operators.joins import salted_join
 
 LEAST_PAGES = 3
 CONSTANT_SHARE = 0.9
-# children compared with each other; beyond this they are paired from both ends
-WIDE = 40_000
 DEEPEST = 60
 KNOWN_MODELS = 200
 
@@ -130,22 +128,17 @@ def _content(node: Node) -> list[Node]:
 def match_trees(a: Node, b: Node) -> tuple[tuple[int, int], list[tuple[Node, Node]]]:
     """Simple tree matching: the most pairs of elements that keep order and
     ancestry, and of these the most that say the same; their numbers and the pairs."""
-    ours, theirs = _content(a), _content(b)
+    ours, theirs = _content(a), [(y, not _content(y)) for y in _content(b)]
     pairs = [(a, b)]
-    if len(ours) * len(theirs) > WIDE:
-        half = min(len(ours), len(theirs)) // 2
-        ends = [*zip(ours[:half], theirs[:half], strict=True), *zip(ours[-half:], theirs[-half:], strict=True)]
-        for x, y in ends:
-            if (x.tag, x.kind) == (y.tag, y.kind):
-                pairs += match_trees(x, y)[1]
-        return (len(pairs), sum(x.said == y.said for x, y in pairs)), pairs
     best: list[tuple[int, int, tuple]] = [(0, 0, ())] * (len(theirs) + 1)
     for x in ours:
         row = [best[0]]
-        for j, y in enumerate(theirs):
+        bare = not _content(x)
+        for j, (y, empty) in enumerate(theirs):
             option = row[j] if row[j][:2] > best[j + 1][:2] else best[j + 1]
             if x.tag == y.tag and x.kind == y.kind:
-                (size, same), found = match_trees(x, y)
+                # with no elements inside, the two are all that can match
+                (size, same), found = ((1, x.said == y.said), ((x, y),)) if bare or empty else match_trees(x, y)
                 before = best[j]
                 if (before[0] + size, before[1] + same) > option[:2]:
                     option = (before[0] + size, before[1] + same, (before[2], found))

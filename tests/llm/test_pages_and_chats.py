@@ -59,6 +59,16 @@ def test_trees_match_in_order():
     assert [x.said for x, y in pairs if x.said == y.said] == ["y"]
 
 
+def test_long_pages_match_like_short_ones():
+    def page(before, after):
+        return page_text.parse("<div>" + "".join(f"<p>{before} {after} {i}</p>" for i in range(before)) + "<ul>site</ul>" + "".join(f"<p>{after} {before} {i}</p>" for i in range(after)) + "</div>")
+
+    for times in (1, 40):
+        (size, same), pairs = page_text.match_trees(page(7 * times, 5 * times), page(4 * times, 5 * times))
+        assert size == len(pairs) == 3 + 9 * times
+        assert [x.said for x, y in pairs if x.said == y.said] == ["site"]
+
+
 def test_audit_finds_planted_damage(spark):
     pages = spark.createDataFrame([(i, f"http://host/{i}", "text é " * (i % 90)) for i in range(3000)] + [(None, None, None)], "page_id long, url string, html string")
     records = warc_audit.archive_records(pages)
