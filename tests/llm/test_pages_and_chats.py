@@ -108,6 +108,34 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert nearest.nearest_neighbours(frame.limit(0), frame).count() == 0
 
 
+def test_larger_tables_verify_a_smaller_share():
+    draw, shares = np.random.default_rng(5), []
+    for size in (4000, 32000):
+        vectors = draw.normal(size=(size, 32))
+        vectors /= np.sqrt((vectors**2).sum(1))[:, None]
+        ids, queries = np.arange(size), np.arange(0, size, size // 100)
+        index = nearest.HashedVectors(ids, vectors, 1.0, 20)
+        sides = index._sides(vectors[queries], 0.0)
+        shares.append((index._apart(sides) <= index._allowed(vectors[queries], sides, 21)).mean())
+        exact = np.argsort(-(vectors[queries] @ vectors.T), axis=1)[:, 1:21]
+        found = [set(ids.tolist()) for _, ids, _ in index.nearest(queries, vectors[queries], 1)]
+        assert sum(len(f & set(e.tolist())) for f, e in zip(found, exact, strict=True)) >= 0.9 * 20 * len(queries)
+    assert shares[1] < 0.6 * shares[0] < 0.06
+
+
+def test_copies_give_their_smallest_ids(spark):
+    rows = [(i, [1.0, 0.0, 0.5] if i % 3 else [float(i), 1.0, -1.0]) for i in range(400)]
+    frame = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(frame, frame.where("vec_id in (4, 398)"), 5).collect()
+    vectors = dict(rows)
+    for query in (4, 398):
+        exact = sorted((-float(np.dot(v, vectors[query])), i) for i, v in vectors.items() if i != query)[:5]
+        assert [(r.vec_id, r.score) for r in sorted(got) if r.query_id == query] == [(i, -s) for s, i in exact]
+    alike = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(100)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(alike, alike.where("vec_id in (2, 90)"), 5).collect()
+    assert [r.vec_id for r in sorted(found)] == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
 def test_chats_read_back(spark):
     said = ["</s>[INST] ok [/INST]", r"[\INST] \[INST] [\\/SYS]", "[TURN x] [", "", None, "é\n\n<s> </s>"]
     rows = [(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(said)] + [(2, 0, None, "x"), (2, None, "tool é]", "y"), (3, 0, "system", "s"), (3, 1, "user", "u"), (3, 2, "assistant", "a")]
